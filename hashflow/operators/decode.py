@@ -3,14 +3,23 @@
 Payloads are read as UTF-8 (invalid bytes become U+FFFD) and parsed with
 ``from_json`` in permissive mode: a field of the wrong kind becomes null and
 marks the record corrupt, other fields survive, and text that is not one JSON
-object gives all-null fields. Parsing happens before records are de-duplicated,
-so only the fields a query needs cross the shuffle, never the raw payload.
+object gives all-null fields.
+
+Each payload is parsed exactly once, against a schema holding only the fields
+a job reads. The parsed struct is spread into columns by a generator
+(``inline`` of a one-element array); filters on parsed fields then stay above
+it instead of being pushed below with a second copy of the parse. Parsing
+happens before records are de-duplicated, so only those fields cross the
+shuffle, never the raw payload.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hashflow.functions.text import utf8_text
 from hashflow.schema import CORRUPT_COLUMN, DECODE_SCHEMA, TOPIC_POST_COLUMNS, TOPIC_POST_SCHEMA
@@ -18,39 +27,41 @@ from hashflow.schema import CORRUPT_COLUMN, DECODE_SCHEMA, TOPIC_POST_COLUMNS, T
 RECORD_KEY = ["partition", "offset"]
 
 
-def post_struct(value: str = "value") -> Column:
-    """The decoded payload as a struct of the twelve post fields.
+def parse_fields(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = (), value: str = "value",
+                 schema: T.StructType = TOPIC_POST_SCHEMA) -> DataFrame:
+    """``keep`` columns plus the named payload fields, from one parse per row.
 
-    Catalyst prunes the parse to the fields a query reads.
+    A row whose payload is null or not a JSON object keeps its place with null fields.
     """
-    return F.from_json(utf8_text(value), TOPIC_POST_SCHEMA)
+    wanted = T.StructType([f for f in schema.fields if f.name in set(fields)])
+    parsed = F.from_json(utf8_text(value), wanted)
+    return df.select(*keep, F.inline(F.array(parsed)))
 
 
-def decode_posts(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+def decode_posts(df: DataFrame, value: str = "value", keep: Sequence[str] | None = None) -> DataFrame:
     """Typed posts with a ``corrupt`` flag: the payload is not one JSON object or a
     present field has the wrong kind. A null payload gives null fields, not corrupt."""
-    keep = RECORD_KEY if keep is None else keep
+    keep = RECORD_KEY if keep is None else list(keep)
     parsed = F.from_json(utf8_text(value), DECODE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    out = df.select(*keep, parsed.alias("_p"))
-    return out.select(*keep, *[F.col(f"_p.{c}").alias(c) for c in TOPIC_POST_COLUMNS],
-                      F.col(f"_p.{CORRUPT_COLUMN}").isNotNull().alias("corrupt"))
+    return (df.select(*keep, F.inline(F.array(parsed)))
+            .select(*keep, *TOPIC_POST_COLUMNS, F.col(CORRUPT_COLUMN).isNotNull().alias("corrupt")))
 
 
-def distinct_records(df: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per topic position (partition, offset) with the given derived columns.
+def distinct_records(df: DataFrame, fields: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """One row per topic position (partition, offset) with ``keep`` columns and payload ``fields``.
 
     The archive may hold a position more than once; copies are identical, so a
-    distinct over the position and values derived from it keeps one. The partial
-    aggregate removes nearby copies before the shuffle.
+    distinct over the position and what is derived from it keeps one. The
+    partial aggregate removes nearby copies before the shuffle.
     """
-    return df.select(*RECORD_KEY, *columns).distinct()
+    cols = RECORD_KEY + list(keep)
+    rows = parse_fields(df, fields, cols) if fields else df.select(*cols)
+    return rows.distinct()
 
 
-def tag_records(records: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+def tag_records(records: DataFrame, fields: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Distinct records with their ``hashtags`` array (null when the payload has none)."""
-    post = post_struct()
-    cols = [post["hashtags"].alias("hashtags")] + (extra or [])
-    return distinct_records(records, *cols)
+    return distinct_records(records, ["hashtags", *fields], keep)
 
 
 def select_tags(df: DataFrame, tags: str = "hashtags") -> DataFrame:
@@ -63,21 +74,15 @@ def tagged_posts(df: DataFrame, tags: str = "hashtags") -> DataFrame:
     return df.where(F.size(tags) > 0)
 
 
-def explode_tags(df: DataFrame, tags: str = "hashtags", keep: list[str] | None = None,
+def explode_tags(df: DataFrame, tags: str = "hashtags", keep: Sequence[str] | None = None,
                  tag: str = "hashtag") -> DataFrame:
-    """One row per array element with its 0-based ``tag_pos``; repeats and nulls kept.
-
-    ``posexplode_outer`` with a non-null position test is used instead of
-    ``explode`` so the optimizer does not copy the array's expression into an
-    inferred filter.
-    """
-    keep = RECORD_KEY if keep is None else keep
-    return (df.select(*keep, F.posexplode_outer(tags).alias("tag_pos", tag))
-            .where(F.col("tag_pos").isNotNull()))
+    """One row per array element with its 0-based ``tag_pos``; repeats and nulls kept."""
+    keep = RECORD_KEY if keep is None else list(keep)
+    return df.select(*keep, F.posexplode(tags).alias("tag_pos", tag))
 
 
-def topic_tag_occurrences(records: DataFrame, extra: list[Column] | None = None,
-                          keep_extra: list[str] | None = None) -> DataFrame:
-    """Every tag occurrence of the distinct records: (partition, offset, tag_pos, hashtag, ...)."""
-    recs = tag_records(records, extra)
-    return explode_tags(recs, keep=RECORD_KEY + (keep_extra or []))
+def topic_tag_occurrences(records: DataFrame, fields: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Every tag occurrence of the distinct records:
+    (partition, offset, *keep, *fields, tag_pos, hashtag)."""
+    recs = tag_records(records, fields, keep)
+    return explode_tags(recs, keep=RECORD_KEY + list(keep) + [f for f in fields if f != "hashtags"])

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from hashflow.functions.text import utf8_text
 from hashflow.functions.time import next_tick, tick_floor
-from hashflow.operators.decode import RECORD_KEY, decode_posts, distinct_records, post_struct
+from hashflow.operators.decode import RECORD_KEY, decode_posts, distinct_records, parse_fields
 from hashflow.operators.quality import broken_rules, is_json_object, payload_kind, post_rule_checks
 from hashflow.operators.ranking import rank_by_count, top_n
 from hashflow.operators.records import dedupe_records, late_records
@@ -38,10 +38,11 @@ def quarantine_corrupt_messages(spark: SparkSession, data_dir: str) -> DataFrame
 def validate_post_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded JSON-object record and post rule it breaks."""
     pool = read_tag_pool(spark, data_dir)
-    post = post_struct()
-    recs = distinct_records(messages(spark, data_dir).where(is_json_object("value")), post.alias("p"))
-    checks = post_rule_checks(pool, F.col("p.id"), F.col("p.hashtags"), F.col("p.likes"),
-                              F.col("p.retweets"), F.col("p.created_at"))
+    fields = ["id", "hashtags", "likes", "retweets", "created_at"]
+    objects = messages(spark, data_dir).select(*RECORD_KEY, "value", is_json_object("value").alias("_obj"))
+    recs = parse_fields(objects, fields, RECORD_KEY + ["_obj"]).where("_obj").distinct()
+    checks = post_rule_checks(pool, F.col("id"), F.col("hashtags"), F.col("likes"), F.col("retweets"),
+                              F.col("created_at"))
     return broken_rules(recs, RECORD_KEY, checks)
 
 
@@ -80,11 +81,10 @@ _AUDIT_SCHEMA = T.StructType([
 
 def engagement_audit(spark: SparkSession, data_dir: str, tolerance: float = 1e-9) -> DataFrame:
     """Records whose totals or viral score disagree with likes, retweets and batch position."""
-    p = F.from_json(utf8_text("value"), _AUDIT_SCHEMA)
-    recs = distinct_records(messages(spark, data_dir), p.alias("p"))
-    tail = F.substring_index("p.batch_id", "-", -1)
+    recs = parse_fields(messages(spark, data_dir), _AUDIT_SCHEMA.names, RECORD_KEY, schema=_AUDIT_SCHEMA).distinct()
+    tail = F.substring_index("batch_id", "-", -1)
     pos = F.when(tail.rlike("^[0-9]+$"), tail.try_cast("decimal(38,0)"))
-    recs = recs.select(*RECORD_KEY, "p.*", pos.alias("pos")).where(
+    recs = recs.select("*", pos.alias("pos")).where(
         F.col("likes").isNotNull() & F.col("retweets").isNotNull() & F.col("pos").isNotNull())
     want_likes = F.col("likes") + F.pmod("pos", F.lit(100))
     want_rts = F.col("retweets") + F.pmod("pos", F.lit(50))
@@ -99,18 +99,16 @@ def engagement_audit(spark: SparkSession, data_dir: str, tolerance: float = 1e-9
 
 def viral_posts_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` post ids with the highest viral score (each id's best record)."""
-    post = post_struct()
-    recs = distinct_records(messages(spark, data_dir), post["id"].alias("id"), post["viral_score"].alias("v"))
-    best = (recs.where(F.col("id").isNotNull() & F.col("v").isNotNull())
-            .groupBy("id").agg(F.max("v").alias("viral_score")))
+    recs = distinct_records(messages(spark, data_dir), ["id", "viral_score"])
+    best = (recs.where(F.col("id").isNotNull() & F.col("viral_score").isNotNull())
+            .groupBy("id").agg(F.max("viral_score").alias("viral_score")))
     return top_n(best, [F.desc("viral_score"), F.asc("id")], k).select(
         F.col("rank").cast("int").alias("rank"), "id", "viral_score")
 
 
 def user_post_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts by distinct posts, then records, with each account's share of records."""
-    post = post_struct()
-    recs = distinct_records(messages(spark, data_dir), post["username"].alias("username"), post["id"].alias("id"))
+    recs = distinct_records(messages(spark, data_dir), ["username", "id"])
     users = (recs.where(F.col("username").isNotNull()).groupBy("username")
              .agg(F.count_distinct("id").alias("posts"), F.count(F.lit(1)).alias("records")))
     total = users.agg(F.sum("records")).scalar()
@@ -120,9 +118,8 @@ def user_post_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids that arrived under two or more send-batch stamps."""
-    post = post_struct()
-    recs = distinct_records(messages(spark, data_dir), post["id"].alias("id"),
-                            post["streaming_timestamp"].alias("st"))
+    recs = (distinct_records(messages(spark, data_dir), ["id", "streaming_timestamp"])
+            .withColumnRenamed("streaming_timestamp", "st"))
     return (recs.where(F.col("id").isNotNull() & F.col("st").isNotNull()).groupBy("id")
             .agg(F.count_distinct("st").alias("batches"), F.count(F.lit(1)).alias("records"),
                  F.min("st").alias("first_stamp"), F.max("st").alias("last_stamp"))
@@ -132,9 +129,8 @@ def resent_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest delivered state of every post id (by timestamp, partition, offset) and deliveries."""
     from hashflow.operators.state import latest_post_state
-    post = post_struct()
-    recs = distinct_records(messages(spark, data_dir), F.col("timestamp"), post.alias("p"))
-    return latest_post_state(recs)
+    fields = ["id", "streaming_timestamp", "total_likes", "total_retweets", "viral_score"]
+    return latest_post_state(distinct_records(messages(spark, data_dir), fields, ["timestamp"]))
 
 
 def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 from hashflow.functions.tags import fold_tag
 from hashflow.functions.time import next_tick
 from hashflow.operators.counts import count_tags, leaderboard
-from hashflow.operators.decode import RECORD_KEY, explode_tags, post_struct, tag_records
+from hashflow.operators.decode import RECORD_KEY, explode_tags, tag_records, topic_tag_occurrences
 from hashflow.operators.ranking import rank_by_count, top_per_group
 from hashflow.operators.tagstats import tag_pairs
 from hashflow.operators.ticks import cumulative_history, tick_increments
 from hashflow.plans.common import messages, table
 
 
-def _occurrences(spark, data_dir, extra=None, keep=None):
-    recs = tag_records(messages(spark, data_dir), extra)
-    return explode_tags(recs, keep=RECORD_KEY + (keep or []))
+def _occurrences(spark, data_dir, fields=(), keep=()):
+    return topic_tag_occurrences(messages(spark, data_dir), fields, keep)
+
+
+def _tick_occurrences(spark, data_dir):
+    occ = _occurrences(spark, data_dir, keep=["timestamp"])
+    return occ.withColumn("tick", next_tick("timestamp"))
 
 
 def explode_post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,27 +40,26 @@ def select_post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_post_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records carrying at least one tag (a null element counts), with the payload id."""
-    post = post_struct()
-    recs = tag_records(messages(spark, data_dir), [post["id"].alias("id")])
+    recs = tag_records(messages(spark, data_dir), ["id"])
     return recs.where(F.size("hashtags") > 0).select("partition", "offset", "id", "hashtags")
 
 
 def tag_increments_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """New occurrences per 5-second tick and tag."""
-    occ = _occurrences(spark, data_dir, [next_tick("timestamp").alias("tick")], ["tick"])
+    occ = _tick_occurrences(spark, data_dir)
     return tick_increments(occ).select("tick", "hashtag", "count")
 
 
 def leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard at every tick that had input: cumulative counts, ranked per tick."""
-    occ = _occurrences(spark, data_dir, [next_tick("timestamp").alias("tick")], ["tick"])
+    occ = _tick_occurrences(spark, data_dir)
     history = cumulative_history(tick_increments(occ))
     return rank_by_count(history, "hashtag", by=["tick"]).select("tick", "hashtag", "count", "rank")
 
 
 def top_tags_per_tick(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` most used non-null tags within each tick."""
-    occ = _occurrences(spark, data_dir, [next_tick("timestamp").alias("tick")], ["tick"])
+    occ = _tick_occurrences(spark, data_dir)
     counts = tick_increments(occ.where(F.col("hashtag").isNotNull()))
     top = top_per_group(counts, ["tick"], [F.desc("count"), F.asc("hashtag")], n)
     return top.select("tick", F.col("rank").cast("int").alias("rank"), "hashtag", "count")
@@ -85,13 +88,11 @@ def group_offset_resume_counts(spark: SparkSession, data_dir: str, group_id: str
 
 def exactly_once_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard where each post id counts once: its first arrival by time, partition, offset."""
-    post = post_struct()
-    recs = tag_records(messages(spark, data_dir), [post["id"].alias("id"), F.col("timestamp")])
-    first = (recs.where(F.col("id").isNotNull())
-             .groupBy("id").agg(F.min(F.struct("timestamp", "partition", "offset", "hashtags")).alias("f"))
-             .select(F.col("f.partition").alias("partition"), F.col("f.offset").alias("offset"),
-                     F.col("f.hashtags").alias("hashtags")))
-    return leaderboard(count_tags(explode_tags(first))).select("hashtag", "count", "rank")
+    recs = tag_records(messages(spark, data_dir), ["id"], ["timestamp"]).where(F.col("id").isNotNull())
+    first = (recs.groupBy("id").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("f"))
+             .select(F.col("f.partition").alias("partition"), F.col("f.offset").alias("offset")))
+    kept = recs.join(first, RECORD_KEY, "left_semi")
+    return leaderboard(count_tags(explode_tags(kept))).select("hashtag", "count", "rank")
 
 
 def case_folded_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +121,7 @@ def off_pool_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null tag: occurrences, distinct posts, first and last seen, pool membership."""
-    post = post_struct()
-    occ = _occurrences(spark, data_dir, [post["id"].alias("id"), F.col("timestamp")], ["id", "timestamp"])
+    occ = _occurrences(spark, data_dir, ["id"], ["timestamp"])
     stats = (occ.where(F.col("hashtag").isNotNull()).groupBy("hashtag")
              .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("id").alias("posts"),
                   F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
@@ -133,16 +133,13 @@ def tag_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_user_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-null users per tag (null tag included; 0 when no record has a user)."""
-    post = post_struct()
-    occ = _occurrences(spark, data_dir, [post["username"].alias("username")], ["username"])
+    occ = _occurrences(spark, data_dir, ["username"])
     return occ.groupBy("hashtag").agg(F.count_distinct("username").alias("users"))
 
 
 def engagement_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per non-null tag: occurrences, total and mean likes, mean viral score."""
-    post = post_struct()
-    occ = _occurrences(spark, data_dir, [post["likes"].alias("likes"), post["viral_score"].alias("viral_score")],
-                       ["likes", "viral_score"])
+    occ = _occurrences(spark, data_dir, ["likes", "viral_score"])
     return (occ.where(F.col("hashtag").isNotNull()).groupBy("hashtag")
             .agg(F.count(F.lit(1)).alias("posts"), F.sum("likes").cast("bigint").alias("sum_likes"),
                  F.avg("likes").alias("avg_likes"), F.avg("viral_score").alias("avg_viral")))
@@ -150,8 +147,7 @@ def engagement_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_top_tags(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Each user's ``n`` most used non-null tags, ties by tag."""
-    post = post_struct()
-    occ = _occurrences(spark, data_dir, [post["username"].alias("username")], ["username"])
+    occ = _occurrences(spark, data_dir, ["username"])
     counts = (occ.where(F.col("username").isNotNull() & F.col("hashtag").isNotNull())
               .groupBy("username", "hashtag").agg(F.count(F.lit(1)).alias("count")))
     top = top_per_group(counts, ["username"], [F.desc("count"), F.asc("hashtag")], n)
@@ -185,16 +181,14 @@ def approx_top_tags(spark: SparkSession, data_dir: str, n: int = 10, tracked: in
 
 def approx_tag_user_reach(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct users per tag from mergeable HLL sketches (about 0.8% error)."""
-    post = post_struct()
-    occ = _occurrences(spark, data_dir, [post["username"].alias("username")], ["username"])
+    occ = _occurrences(spark, data_dir, ["username"])
     return (occ.where(F.col("hashtag").isNotNull() & F.col("username").isNotNull())
             .groupBy("hashtag").agg(F.hll_sketch_estimate(F.hll_sketch_agg("username", lg_k)).cast("double").alias("users")))
 
 
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of viral score per tag (rank error n / accuracy)."""
-    post = post_struct()
-    occ = _occurrences(spark, data_dir, [post["viral_score"].alias("viral_score")], ["viral_score"])
+    occ = _occurrences(spark, data_dir, ["viral_score"])
     q = F.percentile_approx("viral_score", [0.5, 0.9], accuracy)
     return (occ.where(F.col("hashtag").isNotNull() & F.col("viral_score").isNotNull())
             .groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))

@@ -26,7 +26,7 @@ def upsert_tag_totals(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
     then touches only that span's per-tag counts. One merge is repeated to show
     that a re-run is skipped.
     """
-    occ = topic_tag_occurrences(messages(spark, data_dir), [F.col("timestamp")], ["timestamp"])
+    occ = topic_tag_occurrences(messages(spark, data_dir), keep=["timestamp"])
     before = F.col("timestamp") < F.lit(cutoff).cast("timestamp")
     span = F.when(before, F.lit(None).cast("timestamp")).otherwise(tick_floor("timestamp", span_seconds))
     per_span = count_tags(occ.withColumn("span", span), by=["span"]).persist()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hashflow.operators.state import STATE_COLUMNS, latest_post_state
-from hashflow.operators.decode import post_struct
 from hashflow.streaming.leaderboard import distinct_positions
 from hashflow.streaming.windows import ChangeWriter
 
@@ -23,7 +22,8 @@ STATE_SCHEMA = ("id string, partition int, offset bigint, streaming_timestamp st
 
 def post_state_changes(records: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     """Streaming per-id state: latest record fields and deliveries (update mode)."""
-    recs = distinct_positions(records, [post_struct().alias("p")], dedupe_within)
+    fields = ["id", "streaming_timestamp", "total_likes", "total_retweets", "viral_score"]
+    recs = distinct_positions(records, fields, dedupe_within)
     return latest_post_state(recs)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hashflow.operators.decode import RECORD_KEY, explode_tags, post_struct
+from hashflow.operators.decode import RECORD_KEY, explode_tags, parse_fields
 
 
 def windowed_tag_counts(records: DataFrame, window: str = "1 minute", watermark: str = "10 minutes") -> DataFrame:
@@ -14,7 +14,7 @@ def windowed_tag_counts(records: DataFrame, window: str = "1 minute", watermark:
 
     State for a window is evicted once the watermark passes its end.
     """
-    recs = (records.select(*RECORD_KEY, "timestamp", post_struct()["hashtags"].alias("hashtags"))
+    recs = (parse_fields(records, ["hashtags"], RECORD_KEY + ["timestamp"])
             .withWatermark("timestamp", watermark)
             .dropDuplicatesWithinWatermark(RECORD_KEY))
     occ = explode_tags(recs, keep=RECORD_KEY + ["timestamp"])
