@@ -32,6 +32,22 @@ def rank_by_count(df: DataFrame, key: str, count: str | Sequence[str] = "count",
             .drop("_ahead"))
 
 
+def rank_small(df: DataFrame, key: str, count: str | Sequence[str] = "count", by: Sequence[str] = (),
+               rank: str = "rank") -> DataFrame:
+    """The same ranking as ``rank_by_count`` with one window sort per ``by`` group.
+
+    Only for tables whose size has been checked to be small (see
+    ``SMALL_RANKING_ROWS``); each group is sorted by one task.
+    """
+    scores = [count] if isinstance(count, str) else list(count)
+    w = Window.partitionBy(*by).orderBy(*[F.desc(s) for s in scores], F.asc_nulls_last(key))
+    return df.withColumn(rank, F.row_number().over(w).cast("int"))
+
+
+# Largest table ranked by a single sort; larger ones use the histogram ranking.
+SMALL_RANKING_ROWS = 1_000_000
+
+
 def top_per_group(df: DataFrame, by: Sequence[str], order: list, n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group under ``order``, numbered from 1.
 

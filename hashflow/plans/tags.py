@@ -17,6 +17,7 @@ from hashflow.operators.ranking import rank_by_count, top_per_group
 from hashflow.operators.tagstats import tag_pairs
 from hashflow.operators.ticks import cumulative_history, tick_increments
 from hashflow.plans.common import messages, table
+from hashflow.session import materialize
 
 
 def _occurrences(spark, data_dir, fields=(), keep=()):
@@ -53,7 +54,8 @@ def tag_increments_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard at every tick that had input: cumulative counts, ranked per tick."""
     occ = _tick_occurrences(spark, data_dir)
-    history = cumulative_history(tick_increments(occ))
+    increments = materialize(tick_increments(occ))
+    history = materialize(cumulative_history(increments))
     return rank_by_count(history, "hashtag", by=["tick"]).select("tick", "hashtag", "count", "rank")
 
 
