@@ -44,18 +44,23 @@ def _positioned(spark, data_dir):
 
 
 def corpus_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each corpus post and rule it breaks, including ids stored more than once."""
+    """Each corpus post and rule it breaks, including ids stored more than once.
+
+    Rules are evaluated row by row before any shuffle; only (id, rule) pairs and
+    the ids themselves (for the repeat count) are shuffled, never the post text.
+    """
     pool = read_tag_pool(spark, data_dir)
-    grouped = posts(spark, data_dir).groupBy(*POST_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
-    copies = grouped.groupBy("id").agg(F.sum("_rows").alias("_copies"))
+    stored = posts(spark, data_dir)
     checks = post_rule_checks(pool, F.col("id"), F.col("hashtags"), F.col("likes"), F.col("retweets"),
                               F.col("created_at"))
     checks += [
         ("text", F.coalesce(F.length("text") == 0, F.lit(True))),
         ("username", F.coalesce(F.length("username") == 0, F.lit(True))),
-        ("repeated", F.col("_copies") > 1),
     ]
-    return broken_rules(grouped.join(copies, "id"), ["id"], checks).distinct()
+    per_row = broken_rules(stored, ["id"], checks)
+    repeated = (stored.groupBy("id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+                .select("id", F.lit("repeated").alias("rule")))
+    return per_row.unionByName(repeated).distinct()
 
 
 def text_tag_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
