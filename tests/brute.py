@@ -831,3 +831,30 @@ def send_batch_summary(d):
             a[2] = max(a[2] or 0, int(bid.rsplit("-", 1)[-1])) if a[2] is not None else int(bid.rsplit("-", 1)[-1])
         a[3].append(r["timestamp"])
     return [(rid, st, a[0], len(a[1]), a[2], min(a[3]), max(a[3])) for (rid, st), a in acc.items()]
+
+
+def trending_tags(d, top=5):
+    c = collections.Counter()
+    for r, _, _, t in occurrences(d):
+        if t is not None:
+            c[(tick_floor(r["timestamp"], 60), t)] += 1
+    rows = collections.defaultdict(list)
+    for (m, t), n in c.items():
+        prev = c.get((m - dt.timedelta(seconds=60), t), 0)
+        rows[m].append((t, n, prev, n - prev))
+    out = []
+    for m, lst in rows.items():
+        lst.sort(key=lambda x: (-x[3], -x[1], x[0]))
+        out += [(m, i + 1, t, n, p, rise) for i, (t, n, p, rise) in enumerate(lst[:top])]
+    return out
+
+
+def ingest_latency_exact(d):
+    """Per run: records and the sorted delays in ms."""
+    runs, sent = sent_records(d)
+    delays = collections.defaultdict(list)
+    for rid, st, r, _ in sent:
+        ts = parse_iso(st)
+        if ts is not None:
+            delays[rid].append((r["timestamp"] - ts) / dt.timedelta(milliseconds=1))
+    return {rid: sorted(v) for rid, v in delays.items()}
