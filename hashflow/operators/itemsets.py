@@ -11,31 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashflow.session import materialize
+
 
 def frequent_sets(record_sets: DataFrame, min_share: float = 0.01, tags: str = "tags") -> DataFrame:
     """Tag sets held by at least ``min_share`` of the records: (tags, size, support).
 
     ``record_sets`` has one row per record with its non-empty, sorted, distinct
-    tag array. Each level runs one aggregation; the driver only sees counts.
+    tag array. Each level runs one aggregation and is checkpointed, so lineage
+    stays one level long; the driver only sees counts.
     """
-    records = record_sets.select(F.col(tags).alias("rec")).persist()
+    records = materialize(record_sets.select(F.col(tags).alias("rec")))
     m = records.count()
     if m == 0:
-        records.unpersist()
         return records.sparkSession.createDataFrame([], "tags array<string>, size int, support bigint")
     enough = F.col("support") >= F.lit(min_share) * F.lit(m)
     rows = records.select("rec", F.explode("rec").alias("_t")).select("rec", F.array("_t").alias("set"))
     levels = []
     size = 1
     while True:
-        freq = rows.groupBy("set").agg(F.count(F.lit(1)).alias("support")).where(enough).persist()
+        freq = materialize(rows.groupBy("set").agg(F.count(F.lit(1)).alias("support")).where(enough))
         if freq.isEmpty():
-            freq.unpersist()
             break
         levels.append(freq.select(F.col("set").alias("tags"), F.lit(size).alias("size"), "support"))
         kept = rows.join(freq.select("set"), "set", "left_semi")
-        rows = kept.select("rec", "set", F.explode(F.filter("rec", lambda t: t > F.element_at("set", -1))).alias("_t")) \
-            .select("rec", F.concat("set", F.array("_t")).alias("set"))
+        rows = materialize(
+            kept.select("rec", "set", F.explode(F.filter("rec", lambda t: t > F.element_at("set", -1))).alias("_t"))
+            .select("rec", F.concat("set", F.array("_t")).alias("set")))
         size += 1
     if not levels:
         return records.sparkSession.createDataFrame([], "tags array<string>, size int, support bigint")

@@ -12,7 +12,7 @@ from hashflow.operators.counts import count_tags
 from hashflow.operators.decode import topic_tag_occurrences
 from hashflow.operators.totals import TagTotals
 from hashflow.plans.common import messages
-from hashflow.session import job_folder
+from hashflow.session import job_folder, materialize
 
 BASE_CUTOFF = dt.datetime(2026, 3, 14, 9, 30, 0)
 SPAN_SECONDS = 300
@@ -29,7 +29,7 @@ def upsert_tag_totals(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
     occ = topic_tag_occurrences(messages(spark, data_dir), keep=["timestamp"])
     before = F.col("timestamp") < F.lit(cutoff).cast("timestamp")
     span = F.when(before, F.lit(None).cast("timestamp")).otherwise(tick_floor("timestamp", span_seconds))
-    per_span = count_tags(occ.withColumn("span", span), by=["span"]).persist()
+    per_span = materialize(count_tags(occ.withColumn("span", span), by=["span"]))
     spans = sorted(r.span for r in per_span.select("span").distinct().where("span is not null").collect())
     totals = TagTotals(spark, job_folder(spark, "tag-totals"))
     totals.merge("base", per_span.where(F.col("span").isNull()))
@@ -37,6 +37,4 @@ def upsert_tag_totals(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
         totals.merge(s.isoformat(), per_span.where(F.col("span") == F.lit(s)))
     if spans:
         totals.merge(spans[-1].isoformat(), per_span.where(F.col("span") == F.lit(spans[-1])))
-    result = totals.current()
-    per_span.unpersist()
-    return result
+    return totals.current()
