@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from hashflow.functions.text import utf8_text
 from hashflow.functions.time import next_tick, tick_floor
 from hashflow.operators.decode import RECORD_KEY, decode_posts, distinct_records, parse_fields
-from hashflow.operators.quality import broken_rules, is_json_object, payload_kind, post_rule_checks
+from hashflow.operators.quality import broken_rules, is_json_object, post_rule_checks, quarantine_reason
 from hashflow.operators.ranking import rank_by_count, top_n
 from hashflow.operators.records import dedupe_records, late_records
 from hashflow.operators.records import partition_summary as summarize_partitions
@@ -29,18 +29,17 @@ def quarantine_corrupt_messages(spark: SparkSession, data_dir: str) -> DataFrame
     """Records that cannot be decoded cleanly, with the first failing reason and the payload."""
     recs = messages(spark, data_dir).where(F.col("value").isNotNull())
     decoded = decode_posts(recs, keep=RECORD_KEY + ["timestamp", "value"])
-    kind = payload_kind("value")
-    reason = F.when(kind != "object", kind).when(F.col("corrupt"), F.lit("bad_field"))
-    out = decoded.select(*RECORD_KEY, "timestamp", reason.alias("reason"), utf8_text("value").alias("payload"))
-    return out.where(F.col("reason").isNotNull()).distinct()
+    out = decoded.select(*RECORD_KEY, "timestamp", quarantine_reason("value").alias("reason"), "value")
+    return (out.where(F.col("reason").isNotNull())
+            .select(*RECORD_KEY, "timestamp", "reason", utf8_text("value").alias("payload")).distinct())
 
 
 def validate_post_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded JSON-object record and post rule it breaks."""
     pool = read_tag_pool(spark, data_dir)
     fields = ["id", "hashtags", "likes", "retweets", "created_at"]
-    objects = messages(spark, data_dir).select(*RECORD_KEY, "value", is_json_object("value").alias("_obj"))
-    recs = parse_fields(objects, fields, RECORD_KEY + ["_obj"]).where("_obj").distinct()
+    decoded = decode_posts(messages(spark, data_dir), keep=RECORD_KEY + ["value"])
+    recs = (decoded.where(is_json_object("value")).select(*RECORD_KEY, *fields).distinct())
     checks = post_rule_checks(pool, F.col("id"), F.col("hashtags"), F.col("likes"), F.col("retweets"),
                               F.col("created_at"))
     return broken_rules(recs, RECORD_KEY, checks)
