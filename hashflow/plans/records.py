@@ -16,6 +16,7 @@ from hashflow.operators.records import dedupe_records, late_records
 from hashflow.operators.records import partition_summary as summarize_partitions
 from hashflow.plans.common import messages, table
 from hashflow.schema import TOPIC_POST_COLUMNS
+from hashflow.session import materialize
 from hashflow.sources.tables import read_tag_pool
 
 
@@ -108,8 +109,8 @@ def viral_posts_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 def user_post_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts by distinct posts, then records, with each account's share of records."""
     recs = distinct_records(messages(spark, data_dir), ["username", "id"])
-    users = (recs.where(F.col("username").isNotNull()).groupBy("username")
-             .agg(F.count_distinct("id").alias("posts"), F.count(F.lit(1)).alias("records")))
+    users = materialize(recs.where(F.col("username").isNotNull()).groupBy("username")
+                        .agg(F.count_distinct("id").alias("posts"), F.count(F.lit(1)).alias("records")))
     total = users.agg(F.sum("records")).scalar()
     ranked = rank_by_count(users, "username", ["posts", "records"])
     return ranked.select("username", "posts", "records", (F.col("records") / total).cast("double").alias("share"), "rank")

@@ -115,7 +115,7 @@ def _pool(spark, data_dir):
 
 def off_pool_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags outside the pool (exact comparison) with their count and share of all tags."""
-    counts = count_tags(_occurrences(spark, data_dir).where(F.col("hashtag").isNotNull()))
+    counts = materialize(count_tags(_occurrences(spark, data_dir).where(F.col("hashtag").isNotNull())))
     total = counts.agg(F.sum("count")).scalar()
     return (counts.join(_pool(spark, data_dir), "hashtag", "left_anti")
             .select("hashtag", "count", (F.col("count") / total).cast("double").alias("share")))
