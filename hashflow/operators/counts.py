@@ -28,3 +28,11 @@ def top_tags(counts: DataFrame, n: int, tag: str = "hashtag") -> DataFrame:
 def console_labels(ranked: DataFrame, tag: str = "hashtag") -> DataFrame:
     """Leaderboard rows as printed: '#tag', count and rank."""
     return ranked.select(tag_label(tag).alias("label"), "count", "rank")
+
+
+def usage_summary(occurrences: DataFrame, order: str, tag: str = "hashtag") -> DataFrame:
+    """The generator's usage table: '#tag' and count, most common first, ties going
+    to the tag seen first by (``order``, ``tag_pos``)."""
+    counts = occurrences.groupBy(tag).agg(F.count(F.lit(1)).alias("count"),
+                                          F.min(F.struct(order, "tag_pos")).alias("_first"))
+    return rank_by_count(counts, "_first").select(tag_label(tag).alias("label"), "count", "rank")

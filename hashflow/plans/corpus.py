@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashflow.functions.ids import digits_to_seq, post_id
-from hashflow.functions.text import first_sentence, hash_tokens, tag_label, tag_labels
+from hashflow.functions.text import first_sentence, hash_tokens, tag_labels
 from hashflow.functions.time import display_time, iso_time, parse_iso_time
+from hashflow.operators.counts import usage_summary
 from hashflow.operators.decode import explode_tags
 from hashflow.operators.enrich import add_engagement, add_viral_score, assign_batches, stamp_ingest
 from hashflow.operators.quality import broken_rules, post_rule_checks
-from hashflow.operators.ranking import rank_by_count
 from hashflow.plans.common import posts
 from hashflow.schema import POST_COLUMNS
 from hashflow.session import job_folder
@@ -102,11 +102,7 @@ def hourly_created_tag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generator's usage table: '#tag' and count, most common first, ties first-seen first."""
     df = posts(spark, data_dir).select(digits_to_seq("id").cast("decimal(38,0)").alias("n"), "hashtags")
-    occ = explode_tags(df, keep=["n"])
-    counts = occ.groupBy("hashtag").agg(F.count(F.lit(1)).alias("count"),
-                                        F.min(F.struct("n", "tag_pos")).alias("first"))
-    ranked = rank_by_count(counts, "first")
-    return ranked.select(tag_label("hashtag").alias("label"), "count", "rank")
+    return usage_summary(explode_tags(df, keep=["n"]), "n")
 
 
 def corpus_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ the null tag. Every position (partition, offset) counts once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hashflow.operators.counts import console_labels, count_tags, leaderboard, top_tags
 from hashflow.operators.decode import topic_tag_occurrences

@@ -11,7 +11,7 @@ from hashflow.functions.time import display_time, iso_time, next_tick, parse_iso
 from hashflow.operators.counts import count_tags, leaderboard
 from hashflow.operators.decode import decode_posts, explode_tags, tag_records
 from hashflow.operators.enrich import add_engagement, add_viral_score, assign_batches, stamp_ingest
-from hashflow.operators.producer import final_stats, ingest_progress, send_batches
+from hashflow.operators.producer import ingest_progress, ingest_totals, send_batches
 from hashflow.operators.ticks import cumulative_history, tick_increments
 from hashflow.schema import RECORD_SCHEMA
 
@@ -117,10 +117,10 @@ def test_ingest_progress_and_totals(spark):
     prog = sorted(ingest_progress(runs, batches).collect(), key=lambda r: r.tick)
     assert [(r.tick.second, r.sent, r.remaining, r.percent, r.rate, r.batch_size) for r in prog] == [
         (5, 5, 5, 50.0, 1.0, 3), (10, 10, 0, 100.0, 1.0, 5)]
-    total = final_stats(runs, batches).first()
+    total = ingest_totals(runs, batches).first()
     assert (total.sent, total.seconds, total.batch_size) == (10, 7.0, 5)
     assert abs(total.rate - 10 / 7) < 1e-12
-    empty = final_stats(runs, batches.where("false")).first()
+    empty = ingest_totals(runs, batches.where("false")).first()
     assert (empty.sent, empty.seconds, empty.rate, empty.batch_size) == (0, None, 0.0, None)
 
 
