@@ -24,6 +24,7 @@ JOB_SQL = {
     "text_tag_consistency": "inconsistent_text_tags.sql",
     "hourly_created_tag_trends": "hourly_tag_use.sql",
     "corpus_usage_summary": "tag_usage_table.sql",
+    "corpus_validation": "corpus_rule_breaks.sql",
 }
 
 
