@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hashflow.functions.text import utf8_text
 from hashflow.functions.time import next_tick, tick_floor
 from hashflow.operators.decode import RECORD_KEY, decode_posts, distinct_records, parse_fields
-from hashflow.operators.quality import broken_rules, is_json_object, post_rule_checks, quarantine_reason
+from hashflow.operators.quality import broken_rules, is_json_object, post_rule_checks, quarantine
 from hashflow.operators.ranking import rank_by_count, top_n
 from hashflow.operators.records import dedupe_records, late_records
 from hashflow.operators.records import partition_summary as summarize_partitions
 from hashflow.plans.common import messages, table
 from hashflow.schema import TOPIC_POST_COLUMNS
-from hashflow.session import materialize
+from hashflow.session import job_folder, materialize
+from hashflow.sources.archive import write_record_table
 from hashflow.sources.tables import read_tag_pool
 
 
@@ -27,12 +27,11 @@ def decode_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_corrupt_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that cannot be decoded cleanly, with the first failing reason and the payload."""
-    recs = messages(spark, data_dir).where(F.col("value").isNotNull())
-    decoded = decode_posts(recs, keep=RECORD_KEY + ["timestamp", "value"])
-    out = decoded.select(*RECORD_KEY, "timestamp", quarantine_reason("value").alias("reason"), "value")
-    return (out.where(F.col("reason").isNotNull())
-            .select(*RECORD_KEY, "timestamp", "reason", utf8_text("value").alias("payload")).distinct())
+    """Records that cannot be decoded cleanly, with the first failing reason and the payload,
+    as written to the quarantine table (the clean records flow on unchanged)."""
+    path = job_folder(spark, "quarantine")
+    quarantine(messages(spark, data_dir), path)
+    return spark.read.parquet(path).select("partition", "offset", "timestamp", "reason", "payload")
 
 
 def validate_post_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +46,11 @@ def validate_post_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per topic position with the number of archived copies."""
-    return dedupe_records(messages(spark, data_dir)).select(
-        "partition", "offset", "timestamp", "topic", "value", "copies")
+    """One row per topic position with the number of archived copies, stored as a
+    table keyed by (partition, offset)."""
+    path = job_folder(spark, "records")
+    write_record_table(dedupe_records(messages(spark, data_dir)), path)
+    return spark.read.parquet(path).select("partition", "offset", "timestamp", "topic", "value", "copies")
 
 
 def out_of_order_records(spark: SparkSession, data_dir: str) -> DataFrame:

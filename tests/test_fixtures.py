@@ -146,3 +146,26 @@ def test_encoded_payload_parses_back(spark):
     df = spark.createDataFrame(rows, POST_SCHEMA)
     back = [json.loads(bytes(r.value).decode("utf-8")) for r in df.select(encode_posts(POST_COLUMNS).alias("value")).collect()]
     assert [tuple(b[c] for c in POST_COLUMNS) for b in back] == rows
+
+
+def test_quarantine_splits_records(spark):
+    import tempfile
+    from hashflow.operators.quality import quarantine
+    recs = records(spark, DIRTY)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/q"
+    good = quarantine(recs, path)
+    bad = {r.offset: r.reason for r in spark.read.parquet(path).collect()}
+    assert bad == {6: "bad_field", 9: "bad_field", 10: "not_json", 13: "not_json", 14: "not_object"}
+    kept = sorted(r.offset for r in good.collect())
+    assert kept == sorted(set(range(len(DIRTY))) - set(bad))
+    assert good.columns == recs.columns
+
+
+def test_record_table_is_keyed_by_position(spark):
+    import tempfile
+    from hashflow.sources.archive import write_record_table
+    recs = records(spark, DIRTY)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    write_record_table(recs, path)
+    back = spark.read.parquet(path)
+    assert back.count() == len(DIRTY) and back.select("partition", "offset").distinct().count() == len(DIRTY)
