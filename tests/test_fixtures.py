@@ -169,3 +169,17 @@ def test_record_table_is_keyed_by_position(spark):
     write_record_table(recs, path)
     back = spark.read.parquet(path)
     assert back.count() == len(DIRTY) and back.select("partition", "offset").distinct().count() == len(DIRTY)
+
+
+def test_stored_positions_continue_across_files(spark):
+    import glob
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from hashflow.sources.corpus import with_stored_position
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    spark.range(0, 1000, numPartitions=4).selectExpr("id * 7 % 1000 AS v").write.parquet(path)
+    expected = [v for f in sorted(glob.glob(f"{path}/*.parquet")) for v in pq.read_table(f)["v"].to_pylist()]
+    got = {r.seq: r.v for r in with_stored_position(spark.read.parquet(path)).collect()}
+    assert [got[i + 1] for i in range(len(expected))] == expected
