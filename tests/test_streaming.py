@@ -119,3 +119,19 @@ def test_repeated_merge_is_skipped(spark):
     assert not totals.merge("i1", inc)
     assert totals.merge("i2", spark.createDataFrame([("a", 1), ("b", 4)], "hashtag string, count bigint"))
     assert sorted((r.hashtag or "", r["count"]) for r in totals.current().collect()) == [("", 1), ("a", 3), ("b", 4)]
+
+
+def test_stop_between_batches_then_resume(spark):
+    from hashflow.streaming.leaderboard import stop_after_batch
+    folder = _folder()
+    rows = [(DAY + dt.timedelta(seconds=i), {"hashtags": ["a"] if i % 2 else ["b", "a"]}) for i in range(30)]
+    write_segments(_records(spark, rows), f"{folder}/archive", 10)
+    stream = read_record_stream(spark, f"{folder}/archive")
+    running = start_leaderboard(stream, f"{folder}/s", f"{folder}/c", every="1 second")
+    stop_after_batch(running, batches=1)
+    assert not running.isActive
+    first = read_snapshots(spark, f"{folder}/s").agg(F.min("epoch_id")).first()[0]
+    assert first == 0
+    start_leaderboard(stream, f"{folder}/s", f"{folder}/c", available_now=True).awaitTermination()
+    got = {r.hashtag: r["count"] for r in final_snapshot(spark, f"{folder}/s").collect()}
+    assert got == {"a": 30, "b": 15}
