@@ -858,3 +858,16 @@ def ingest_latency_exact(d):
         if ts is not None:
             delays[rid].append((r["timestamp"] - ts) / dt.timedelta(milliseconds=1))
     return {rid: sorted(v) for rid, v in delays.items()}
+
+
+def tag_velocity_alerts(d, window=10, factor=3.0, min_count=5):
+    c = collections.Counter()
+    for r, _, _, t in occurrences(d):
+        if t is not None:
+            c[(tick_floor(r["timestamp"], 60), t)] += 1
+    out = []
+    for (m, t), n in c.items():
+        trailing = sum(c.get((m - dt.timedelta(minutes=k), t), 0) for k in range(1, window + 1)) / window
+        if n >= min_count and n > factor * trailing:
+            out.append((m, t, n, trailing, n / trailing if trailing > 0 else None))
+    return out
