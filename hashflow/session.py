@@ -53,3 +53,25 @@ def materialize(df):
     recomputation from the source.
     """
     return df.checkpoint(eager=True)
+
+
+def scale_settings(input_bytes: int, shuffle_ratio: float = 0.25, target_bytes: int = 256 * 1024 * 1024,
+                   scan_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Spark settings sized for an input of ``input_bytes``.
+
+    Jobs parse payloads before their first shuffle and keep only the fields they
+    need, so the widest shuffle is roughly ``shuffle_ratio`` of the input. Shuffle
+    partitions are sized to ``target_bytes`` each (adaptive execution coalesces
+    smaller ones and splits skewed ones); scans read ``scan_bytes`` per task.
+    """
+    shuffle_parts = max(200, int(input_bytes * shuffle_ratio // target_bytes) + 1)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes // 2),
+        "spark.sql.shuffle.partitions": str(shuffle_parts),
+        "spark.sql.files.maxPartitionBytes": str(scan_bytes),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }

@@ -183,3 +183,10 @@ def test_stored_positions_continue_across_files(spark):
     expected = [v for f in sorted(glob.glob(f"{path}/*.parquet")) for v in pq.read_table(f)["v"].to_pylist()]
     got = {r.seq: r.v for r in with_stored_position(spark.read.parquet(path)).collect()}
     assert [got[i + 1] for i in range(len(expected))] == expected
+
+
+def test_scale_settings_size_partitions_from_input():
+    from hashflow.session import scale_settings
+    big = scale_settings(100 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // 4 // (256 * 1024 ** 2) + 1
+    assert scale_settings(1024)["spark.sql.shuffle.partitions"] == "200"
