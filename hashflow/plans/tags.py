@@ -55,7 +55,7 @@ def leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard at every tick that had input: cumulative counts, ranked per tick."""
     occ = _tick_occurrences(spark, data_dir)
     increments = materialize(tick_increments(occ))
-    history = materialize(cumulative_history(increments))
+    history = cumulative_history(increments)
     return rank_by_count(history, "hashtag", by=["tick"]).select("tick", "hashtag", "count", "rank")
 
 
