@@ -47,3 +47,27 @@ def test_counts_sum_to_the_total_array_length(spark, arrays):
         for t in a or []:
             expected[t] = expected.get(t, 0) + 1
     assert {r.hashtag: r["count"] for r in counts.collect()} == expected
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 5), st.integers(0, 2)), min_size=1, max_size=80),
+       st.booleans())
+def test_both_ranking_paths_match_a_plain_sort(spark, rows, grouped):
+    import hashflow.operators.ranking as ranking
+    # Distinct keys per group, with one null key in group 0.
+    data = [(None if i == 0 else f"t{i:03d}", c, g if grouped else 0) for i, (c, g) in enumerate(rows)]
+    data = [(k, c, 0 if k is None else g) for k, c, g in data]
+    df = spark.createDataFrame(data, "hashtag string, count bigint, g int")
+    by = ["g"] if grouped else []
+    expected = {}
+    for g in {r[2] for r in data}:
+        members = sorted((r for r in data if r[2] == g), key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+        expected.update({(r[0], r[2]): i + 1 for i, r in enumerate(members)})
+    small = {(r.hashtag, r.g): r["rank"] for r in ranking.rank_by_count(df, "hashtag", by=by).collect()}
+    limit = ranking.SMALL_RANKING_ROWS
+    ranking.SMALL_RANKING_ROWS = 0
+    try:
+        ranged = {(r.hashtag, r.g): r["rank"] for r in ranking.rank_by_count(df, "hashtag", by=by).collect()}
+    finally:
+        ranking.SMALL_RANKING_ROWS = limit
+    assert small == expected == ranged
