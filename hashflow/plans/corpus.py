@@ -22,6 +22,7 @@ from hashflow.session import job_folder
 from hashflow.sources.corpus import (
     corpus_files_summary,
     read_posts,
+    with_read_position,
     with_stored_position,
     write_posts,
     write_posts_json_arrays,
@@ -180,3 +181,45 @@ def publish_corpus_to_topic(spark: SparkSession, data_dir: str, batch_size: int
     msgs = prepare_messages(_positioned(spark, data_dir), batch_size)
     return msgs.select("seq", "id", "batch_no", "pos", "total_likes", "total_retweets", "viral_score",
                        "streaming_timestamp", "batch_id")
+
+
+def publish_corpus(spark: SparkSession, path: str, sink=None, json_array: bool = False, batch_size: int = 1000,
+                   report_every: float = 5.0) -> DataFrame:
+    """Publish a JSON corpus (one array per file, or JSON Lines) as stamped, enriched messages.
+
+    Rows keep their stored order (``with_read_position``), are cut into send
+    batches, stamped, given engagement totals and a viral score, and encoded as
+    one JSON payload each. ``sink`` receives the DataFrame of messages (default:
+    ``write_topic`` to Kafka, which needs ``servers`` and ``topic`` bound, e.g.
+    with ``functools.partial``). While it runs, progress is printed every
+    ``report_every`` seconds from the tasks finished so far; totals are printed
+    at the end. Returns the messages sent.
+    """
+    import threading
+    import time
+
+    corpus = with_read_position(read_posts(spark, path, json_array))
+    msgs = prepare_messages(corpus, batch_size)
+    tracker = spark.sparkContext.statusTracker()
+    done = threading.Event()
+
+    def report() -> None:
+        while not done.wait(report_every):
+            stages = [tracker.getStageInfo(i) for i in tracker.getActiveStageIds()]
+            finished = sum(st.numCompletedTasks for st in stages if st)
+            total = sum(st.numTasks for st in stages if st)
+            print(f"PROGRESS {time.strftime('%Y-%m-%d %H:%M:%S')}: {finished}/{total} tasks of the send finished")
+
+    started = time.monotonic()
+    watcher = threading.Thread(target=report, daemon=True)
+    watcher.start()
+    try:
+        sink(msgs.select("value", "seq"))
+    finally:
+        done.set()
+        watcher.join()
+    seconds = time.monotonic() - started
+    sent = msgs.count()
+    rate = sent / seconds if seconds > 0 else 0.0
+    print(f"sent {sent} messages in {seconds:.2f} s ({rate:.2f} per second), batch size {batch_size}")
+    return msgs

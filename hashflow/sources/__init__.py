@@ -4,6 +4,7 @@ from hashflow.sources.tables import read_table, read_tag_pool, table_path
 from hashflow.sources.corpus import (
     corpus_files_summary,
     read_posts,
+    with_read_position,
     with_stored_position,
     write_posts,
     write_posts_json_arrays,
@@ -13,6 +14,6 @@ from hashflow.sources.archive import write_segments
 
 __all__ = [
     "read_table", "read_tag_pool", "table_path", "corpus_files_summary", "read_posts",
-    "with_stored_position", "write_posts", "write_posts_json_arrays", "encode_posts",
+    "with_read_position", "with_stored_position", "write_posts", "write_posts_json_arrays", "encode_posts",
     "read_record_stream", "read_topic", "write_topic", "write_segments",
 ]

@@ -77,6 +77,25 @@ def with_stored_position(df: DataFrame, seq: str = "seq") -> DataFrame:
             .drop("_file", "_row", "_start"))
 
 
+def with_read_position(df: DataFrame, seq: str = "seq") -> DataFrame:
+    """Add ``seq``, the 1-based stored position, for file sources without row indexes (JSON).
+
+    ``df`` must come straight from a file scan. Rows are ordered by file, then by
+    the start of the split they were read from, then by read order inside the
+    split (a split is always read by one task, front to back). Per-split sizes
+    (one small row per split) give each split's first position.
+    """
+    located = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_block"),
+                        F.monotonically_increasing_id().alias("_mono"))
+    per_split = located.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+    order = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_split.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_start"))
+    return (located.join(F.broadcast(starts), ["_file", "_block"])
+            .withColumn(seq, F.col("_start") + F.col("_mono") - F.col("_first") + F.lit(1))
+            .drop("_file", "_block", "_mono", "_first", "_start"))
+
+
 def corpus_files_summary(df: DataFrame) -> DataFrame:
     """Rows and size in MiB of the files behind a scanned corpus (repeated rows count)."""
     per_file = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")) \

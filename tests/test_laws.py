@@ -134,3 +134,43 @@ def test_file_summary_counts_rows_and_bytes(spark, sf001):
     r = corpus.corpus_file_summary(spark, sf001).first()
     assert r.posts == len(brute.corpus(sf001))
     assert r.size_mib == os.path.getsize(os.path.join(sf001, "posts.parquet")) / 1048576
+
+
+def test_read_positions_follow_file_and_line_order(spark, odd):
+    import glob
+    import json
+    import tempfile
+
+    from hashflow.sources.corpus import read_posts, with_read_position, write_posts, write_posts_json_arrays
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stored = spark.read.parquet(f"{odd}/posts.parquet").repartition(3)
+    write_posts(stored, f"{folder}/lines")
+    write_posts_json_arrays(stored, f"{folder}/arrays")
+    expected_lines = [json.loads(line)["id"] for f in sorted(glob.glob(f"{folder}/lines/*.json"))
+                      for line in open(f, encoding="utf-8") if line.strip()]
+    expected_arrays = [o["id"] for f in sorted(glob.glob(f"{folder}/arrays/*.txt"))
+                       for o in json.load(open(f, encoding="utf-8"))]
+    for path, as_array, expected in ((f"{folder}/lines", False, expected_lines),
+                                     (f"{folder}/arrays", True, expected_arrays)):
+        got = {r.seq: r.id for r in with_read_position(read_posts(spark, path, as_array)).collect()}
+        assert [got[i + 1] for i in range(len(expected))] == expected
+
+
+def test_publish_sends_every_row_in_order(spark, odd):
+    import json
+    import tempfile
+
+    from hashflow.plans.corpus import publish_corpus
+    from hashflow.sources.corpus import write_posts
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_posts(spark.read.parquet(f"{odd}/posts.parquet").coalesce(1), f"{folder}/corpus")
+    sent = []
+    publish_corpus(spark, f"{folder}/corpus", sink=lambda df: sent.extend(df.collect()), batch_size=1000)
+    stored = brute.corpus(odd)
+    assert len(sent) == len(stored)
+    by_seq = {r.seq: json.loads(bytes(r.value).decode("utf-8")) for r in sent}
+    for i, row in enumerate(stored):
+        msg = by_seq[i + 1]
+        assert {k: msg[k] for k in row} == row
+        assert msg["total_likes"] == row["likes"] + (i % 1000) % 100
+        assert msg["batch_id"].endswith(f"-{i % 1000}")
