@@ -151,3 +151,19 @@ def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return (grid.join(last, ["group_id", "partition"], "left")
             .select("group_id", "partition", "committed_offset", "committed_at", "end_offset",
                     (F.col("end_offset") - F.col("committed_offset")).alias("lag")))
+
+
+def consumer_catchup_eta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consumer group and partition: lag, the group's commit rate there (offsets per
+    second between its first and last commit) and the seconds it needs to catch up
+    at that rate (null without lag or without a positive rate)."""
+    commits = table(spark, data_dir, "group_offsets")
+    span = (commits.groupBy("group_id", "partition")
+            .agg(F.min(F.struct("committed_at", "committed_offset")).alias("f"),
+                 F.max(F.struct("committed_at", "committed_offset")).alias("l")))
+    seconds = (F.unix_micros("l.committed_at") - F.unix_micros("f.committed_at")) / F.lit(1_000_000)
+    rate = F.when(seconds > 0, (F.col("l.committed_offset") - F.col("f.committed_offset")) / seconds)
+    rates = span.select("group_id", "partition", rate.alias("rate"))
+    lag = consumer_lag_report(spark, data_dir).join(rates, ["group_id", "partition"], "left")
+    eta = F.when((F.col("rate") > 0) & F.col("lag").isNotNull(), F.col("lag") / F.col("rate"))
+    return lag.select("group_id", "partition", "lag", "rate", eta.alias("eta_seconds"))

@@ -871,3 +871,19 @@ def tag_velocity_alerts(d, window=10, factor=3.0, min_count=5):
         if n >= min_count and n > factor * trailing:
             out.append((m, t, n, trailing, n / trailing if trailing > 0 else None))
     return out
+
+
+def consumer_catchup_eta(d):
+    commits = collections.defaultdict(list)
+    for g in rows(d, "group_offsets"):
+        commits[(g["group_id"], g["partition"])].append((g["committed_at"], g["committed_offset"]))
+    out = []
+    for g, p, _, _, _, lag in consumer_lag_report(d):
+        c = sorted(commits.get((g, p), []))
+        rate = None
+        if c:
+            secs = (c[-1][0] - c[0][0]) / dt.timedelta(seconds=1)
+            rate = (c[-1][1] - c[0][1]) / secs if secs > 0 else None
+        eta = lag / rate if rate is not None and rate > 0 and lag is not None else None
+        out.append((g, p, lag, rate, eta))
+    return out
