@@ -50,8 +50,16 @@ def materialize(df):
 
     Used for intermediate tables read several times by one job, so the archive
     behind them is scanned and parsed once, and a lost executor does not force
-    recomputation from the source.
+    recomputation from the source. The folder is the session's
+    ``spark.checkpoint.dir``.
     """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        setting = spark.conf.get("spark.checkpoint.dir", None)
+        if not setting:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(setting)
     return df.checkpoint(eager=True)
 
 
