@@ -38,13 +38,49 @@ def parse_fields(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = (),
     return df.select(*keep, F.inline(F.array(parsed)))
 
 
-def decode_posts(df: DataFrame, value: str = "value", keep: Sequence[str] | None = None) -> DataFrame:
+STRING_FIELDS = ["id", "text", "username", "created_at", "streaming_timestamp", "batch_id"]
+_NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+
+
+def _nested(kind: Column) -> Column:
+    return kind.startswith("OBJECT") | kind.startswith("ARRAY")
+
+
+def decode_posts(df: DataFrame, value: str = "value", keep: Sequence[str] | None = None,
+                 strict: bool = True) -> DataFrame:
     """Typed posts with a ``corrupt`` flag: the payload is not one JSON object or a
-    present field has the wrong kind. A null payload gives null fields, not corrupt."""
+    present field has the wrong kind (then only that field is null). A null
+    payload gives null fields, not corrupt.
+
+    ``from_json`` decodes leniently: it reads an array or object in a text field
+    as its JSON text, an object inside the tag array as text, and a quoted NaN
+    as a number. With ``strict`` (the default) the payload is also parsed into a
+    variant and those cases are flagged too; this costs a second parse, so
+    counting jobs use ``parse_fields`` instead. (Both parsers stop after the
+    first JSON value, so text after it goes unnoticed.)
+    """
     keep = RECORD_KEY if keep is None else list(keep)
     parsed = F.from_json(utf8_text(value), DECODE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    return (df.select(*keep, F.inline(F.array(parsed)))
-            .select(*keep, *TOPIC_POST_COLUMNS, F.col(CORRUPT_COLUMN).isNotNull().alias("corrupt")))
+    rows = df.select(*keep, F.col(value).alias("_value"), F.inline(F.array(parsed)))
+    lenient = F.col(CORRUPT_COLUMN).isNotNull()
+    if not strict:
+        return rows.select(*keep, *TOPIC_POST_COLUMNS, lenient.alias("corrupt"))
+    exact = F.try_parse_json(utf8_text("_value"))
+
+    def kind(field: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(exact, f"$.{field}", "variant"))
+
+    bad = {f: F.coalesce(_nested(kind(f)), F.lit(False)) for f in STRING_FIELDS}
+    elements = F.try_variant_get(exact, "$.hashtags", "array<variant>")
+    bad["hashtags"] = F.coalesce(F.exists(elements, lambda e: _nested(F.schema_of_variant(e))), F.lit(False))
+    score = kind("viral_score")
+    bad["viral_score"] = F.coalesce((score != "VOID") & ~score.rlike(_NUMBER_KINDS), F.lit(False))
+    not_object = F.col("_value").isNotNull() & ~F.coalesce(F.schema_of_variant(exact).startswith("OBJECT"), F.lit(False))
+    flagged = lenient | not_object
+    for f, b in bad.items():
+        flagged = flagged | b
+    fields = [F.when(~bad[c], F.col(c)).alias(c) if c in bad else F.col(c) for c in TOPIC_POST_COLUMNS]
+    return rows.select(*keep, *fields, flagged.alias("corrupt"))
 
 
 def distinct_records(df: DataFrame, fields: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:

@@ -190,3 +190,18 @@ def test_scale_settings_size_partitions_from_input():
     big = scale_settings(100 * 1024 ** 4)
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // 4 // (256 * 1024 ** 2) + 1
     assert scale_settings(1024)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_strict_decoding_flags_what_lenient_parsing_accepts(spark):
+    # Payloads made up for the test: a text field holding an array, a nested tag,
+    # a quoted NaN score, an array payload, and a clean payload.
+    payloads = ['{"text":["a"],"hashtags":["x"]}', '{"hashtags":["x",{"a":1}]}', '{"viral_score":"NaN"}',
+                '[{"hashtags":["y"]}]', '{"hashtags":["x"],"viral_score":0.5,"likes":3}']
+    out = {r.offset: r for r in decode_posts(records(spark, payloads)).collect()}
+    assert out[0].corrupt and out[0].text is None and out[0].hashtags == ["x"]
+    assert out[1].corrupt and out[1].hashtags is None
+    assert out[2].corrupt and out[2].viral_score is None
+    assert out[3].corrupt
+    assert not out[4].corrupt and out[4].viral_score == 0.5 and out[4].likes == 3
+    lenient = {r.offset: r.corrupt for r in decode_posts(records(spark, payloads), strict=False).collect()}
+    assert lenient == {0: False, 1: False, 2: False, 3: True, 4: False}
