@@ -65,7 +65,10 @@ def decode_posts(df: DataFrame, value: str = "value", keep: Sequence[str] | None
     lenient = F.col(CORRUPT_COLUMN).isNotNull()
     if not strict:
         return rows.select(*keep, *TOPIC_POST_COLUMNS, lenient.alias("corrupt"))
-    exact = F.try_parse_json(utf8_text("_value"))
+    # The exact parse becomes a generator output, so it runs once per row however
+    # many field checks read it.
+    rows = rows.select("*", F.inline(F.array(F.struct(F.try_parse_json(utf8_text("_value")).alias("_exact")))))
+    exact = F.col("_exact")
 
     def kind(field: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(exact, f"$.{field}", "variant"))
