@@ -54,10 +54,10 @@ def decode_posts(df: DataFrame, value: str = "value", keep: Sequence[str] | None
 
     ``from_json`` decodes leniently: it reads an array or object in a text field
     as its JSON text, an object inside the tag array as text, and a quoted NaN
-    as a number. With ``strict`` (the default) the payload is also parsed into a
-    variant and those cases are flagged too; this costs a second parse, so
-    counting jobs use ``parse_fields`` instead. (Both parsers stop after the
-    first JSON value, so text after it goes unnoticed.)
+    as a number. With ``strict`` (the default) the records where that may have
+    happened are parsed again into a variant and such fields are flagged and
+    nulled; the second parse runs only for those few records. (Both parsers stop
+    after the first JSON value, so text after it goes unnoticed.)
     """
     keep = RECORD_KEY if keep is None else list(keep)
     parsed = F.from_json(utf8_text(value), DECODE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
@@ -65,9 +65,21 @@ def decode_posts(df: DataFrame, value: str = "value", keep: Sequence[str] | None
     lenient = F.col(CORRUPT_COLUMN).isNotNull()
     if not strict:
         return rows.select(*keep, *TOPIC_POST_COLUMNS, lenient.alias("corrupt"))
-    # The exact parse becomes a generator output, so it runs once per row however
-    # many field checks read it.
-    rows = rows.select("*", F.inline(F.array(F.struct(F.try_parse_json(utf8_text("_value")).alias("_exact")))))
+    # Lenient parsing shows where it may have been lenient: nested values come back
+    # as JSON text starting with '[' or '{', and a quoted NaN or infinity as a
+    # non-finite number. Only those records are parsed again, exactly; the exact
+    # parse is a generator output, so it runs at most once per record.
+    def looks_nested(c: Column) -> Column:
+        return c.startswith("[") | c.startswith("{")
+
+    score_col = F.col("viral_score")
+    suspect = F.coalesce(F.exists("hashtags", looks_nested), F.lit(False)) | F.coalesce(
+        F.isnan(score_col) | (F.abs(score_col) == F.lit(float("inf"))), F.lit(False))
+    for f in STRING_FIELDS:
+        suspect = suspect | F.coalesce(looks_nested(F.col(f)), F.lit(False))
+    rows = rows.select("*", suspect.alias("_suspect"))
+    rows = rows.select("*", F.inline(F.array(F.struct(
+        F.when(F.col("_suspect"), F.try_parse_json(utf8_text("_value"))).alias("_exact")))))
     exact = F.col("_exact")
 
     def kind(field: str) -> Column:
@@ -78,7 +90,7 @@ def decode_posts(df: DataFrame, value: str = "value", keep: Sequence[str] | None
     bad["hashtags"] = F.coalesce(F.exists(elements, lambda e: _nested(F.schema_of_variant(e))), F.lit(False))
     score = kind("viral_score")
     bad["viral_score"] = F.coalesce((score != "VOID") & ~score.rlike(_NUMBER_KINDS), F.lit(False))
-    not_object = F.col("_value").isNotNull() & ~F.coalesce(F.schema_of_variant(exact).startswith("OBJECT"), F.lit(False))
+    not_object = F.col("_suspect") & ~F.coalesce(F.schema_of_variant(exact).startswith("OBJECT"), F.lit(False))
     flagged = lenient | not_object
     for f, b in bad.items():
         flagged = flagged | b
