@@ -67,8 +67,7 @@ def decode_posts(df: DataFrame, value: str = "value", keep: Sequence[str] | None
         return rows.select(*keep, *TOPIC_POST_COLUMNS, lenient.alias("corrupt"))
     # Lenient parsing shows where it may have been lenient: nested values come back
     # as JSON text starting with '[' or '{', and a quoted NaN or infinity as a
-    # non-finite number. Only those records are parsed again, exactly; the exact
-    # parse is a generator output, so it runs at most once per record.
+    # non-finite number. Only those records are parsed again, exactly.
     def looks_nested(c: Column) -> Column:
         return c.startswith("[") | c.startswith("{")
 
@@ -78,9 +77,7 @@ def decode_posts(df: DataFrame, value: str = "value", keep: Sequence[str] | None
     for f in STRING_FIELDS:
         suspect = suspect | F.coalesce(looks_nested(F.col(f)), F.lit(False))
     rows = rows.select("*", suspect.alias("_suspect"))
-    rows = rows.select("*", F.inline(F.array(F.struct(
-        F.when(F.col("_suspect"), F.try_parse_json(utf8_text("_value"))).alias("_exact")))))
-    exact = F.col("_exact")
+    exact = F.when(F.col("_suspect"), F.try_parse_json(utf8_text("_value")))
 
     def kind(field: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(exact, f"$.{field}", "variant"))
