@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashflow.session import materialize
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
                          src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
@@ -19,12 +21,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
             .distinct().persist())
-    labels = nodes.select(F.col(node).alias("n"), F.col(node).alias("c")).distinct().checkpoint()
+    labels = materialize(nodes.select(F.col(node).alias("n"), F.col(node).alias("c")).distinct())
     for _ in range(max_rounds):
         proposed = (both.join(labels, both.a == labels.n).select(F.col("b").alias("n"), "c")
                     .unionByName(labels)
                     .groupBy("n").agg(F.min("c").alias("c")))
-        proposed = proposed.checkpoint()
+        proposed = materialize(proposed)
         changed = proposed.join(labels.withColumnRenamed("c", "old"), "n").where(F.col("c") != F.col("old")).limit(1).count()
         labels = proposed
         if changed == 0:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -30,13 +32,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Streaming state, lineage cuts and job outputs that must survive executor loss
-    live below it. The folder must be set by whoever configures the cluster.
+    live below it. Whoever configures the cluster sets it; only a session that runs
+    on one machine gets a temporary folder when it names none.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="hashflow-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
@@ -45,7 +51,7 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "hashflow", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and read it back, cutting its lineage.
 
     Used for intermediate tables read several times by one job, so the archive
@@ -53,16 +59,21 @@ def materialize(df):
     recomputation from the source. The folder is the session's
     ``spark.checkpoint.dir``.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        setting = spark.conf.get("spark.checkpoint.dir", None)
-        if not setting:
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        sc.setCheckpointDir(setting)
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and read it back.
+
+    Like :func:`materialize`, for wide tables: columnar and compressed, so later
+    passes read only the columns they need.
+    """
+    path = job_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scale_settings(input_bytes: int, shuffle_ratio: float = 0.25, target_bytes: int = 256 * 1024 * 1024,
                    scan_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Spark settings sized for an input of ``input_bytes``.
