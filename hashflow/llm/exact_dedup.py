@@ -31,7 +31,15 @@ def _bit(digest: str, seed: int) -> Column:
 
 def repeated_bits(digests: DataFrame, seed: int) -> DataFrame:
     """The Bloom filter of texts that share a bit: one row (word, bits) per 64 bits with any set."""
-    bits = digests.select(_bit("digest", seed).alias("bit")).groupBy("bit").count().where("count > 1")
+    return _words(digests.select(_bit("digest", seed).alias("bit")).groupBy("bit").count().where("count > 1"), seed)
+
+
+def set_bits(digests: DataFrame, seed: int) -> DataFrame:
+    """The Bloom filter of all ``digests``, in the same form."""
+    return _words(digests.select(_bit("digest", seed).alias("bit")), seed)
+
+
+def _words(bits: DataFrame, seed: int) -> DataFrame:
     return (bits.groupBy(F.expr("shiftright(bit, 6)").alias(f"word{seed}"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias(f"bits{seed}")))
 
@@ -60,6 +68,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     second = stored(repeated_bits(suspects, 2), "repeated-bits")
     groups = (may_repeat(suspects, second, 2).where("maybe2")
               .groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")))
+    groups = stored(groups, "repeated-texts")  # apart from the join below, whose large groups can then be split
     marked = may_repeat(may_repeat(rows, first, 1), second, 2)
     alone = marked.where("not (maybe1 and maybe2)").select(
         "doc", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "id", "digest")

@@ -14,6 +14,8 @@ import pyarrow as pa
 
 STEP = 0x9E3779B97F4A7C17
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: A to Z in lower case, other ASCII than letters a blank; bytes of non-ASCII characters stay.
+LETTERS = np.array([b | 32 if chr(b).isascii() and chr(b).isalpha() else b if b > 127 else 32 for b in range(256)], np.uint8)
 #: Bytes of text hashed at once: bounds the memory of the 8-byte arrays made per byte.
 SLICE_BYTES = 4 << 20
 
@@ -66,6 +68,12 @@ def split_words(column: pa.Array | pa.ChunkedArray, fold: bool = False) -> Words
     return Words(data, np.searchsorted(start, offsets), start, end)
 
 
+def letters_only(column: pa.Array | pa.ChunkedArray) -> pa.LargeStringArray:
+    """The texts in lower case, with blanks for digits and symbols."""
+    data, offsets = text_bytes(column)
+    return pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(LETTERS[data]))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all their bits."""
     v = values.astype(np.uint64)
