@@ -8,7 +8,8 @@ instead, which far fewer texts share. Only texts that meet under a key are compa
 shingle set against shingle set, so no link is missed and none is guessed.
 
 Texts with equal shingle sets count as one. Under a key, all texts are first compared
-with one of them; only texts that are then still in different groups are compared further.
+with the one that meets others most often; only texts that are then still in different
+groups are compared further.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def frequencies(docs: DataFrame, text: str, words: int) -> tuple[np.ndarray, int
             for found in shingle_sets(batch.column(0), words):
                 np.add.at(total, (found % np.uint64(BUCKETS)).astype(np.int64), 1)
                 rows += 1
-        at = np.flatnonzero(total > 8 + 4 * total.mean())
+        at = np.flatnonzero(total > 1 + total.mean() + 4 * np.sqrt(total.mean()))
         yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1), pa.int32()), pa.array(np.append(total[at], rows), pa.int64())],
                                          names=["bucket", "n"])
 
@@ -90,19 +91,22 @@ def index_keys(shingles: np.ndarray, classes: np.ndarray, frequent: int, percent
 
 
 def _signature(text: Column, words: int, percent: int, classes: np.ndarray, frequent: int) -> Column:
-    """A text's number of shingles, the digest of their set, and its index keys."""
+    """A text's number of shingles, a number for their set, and its index keys.
+
+    Equal sets have equal numbers; the 64 bits come from a cryptographic digest.
+    """
 
     def sign(texts: pa.Array) -> pa.Array:
-        n, digest, keys = [], [], []
+        n, node, keys = [], [], []
         for found in shingle_sets(texts, words):
             n.append(len(found))
-            digest.append(hashlib.blake2b(found.tobytes(), digest_size=16).hexdigest())
+            node.append(int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "big", signed=True))
             keys.append(index_keys(found, classes, frequent, percent).view(np.int64))
         ends = np.cumsum([0] + [len(k) for k in keys])
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys) if keys else [], pa.int64()))
-        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(digest, pa.string()), lists], names=["n", "digest", "keys"])
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(node, pa.int64()), lists], names=["n", "node", "keys"])
 
-    return F.arrow_udf(sign, "struct<n: long, digest: string, keys: array<long>>")(text)
+    return F.arrow_udf(sign, "struct<n: long, node: long, keys: array<long>>")(text)
 
 
 def _shingles(text: Column, words: int) -> Column:
@@ -117,8 +121,8 @@ def _shingles(text: Column, words: int) -> Column:
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) of sets whose similarity is at least ``percent``."""
-    left = sets.select(F.col("digest").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("digest").alias("b"), F.col("shingles").alias("sb"))
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
 
     def common(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([len(np.intersect1d(x.values.to_numpy(), y.values.to_numpy(), assume_unique=True))
@@ -129,8 +133,11 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.where(F.col("common") * 100 >= (F.col("n") - F.col("common")) * percent).select("a", "b")
 
 
-def _ordered(a: str, b: str) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _near_in_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose sets differ too much in size to be similar enough."""
+    return (pairs.join(sizes.select(F.col("node").alias("a"), F.col("n").alias("na")), "a")
+            .join(sizes.select(F.col("node").alias("b"), F.col("n").alias("nb")), "b")
+            .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
@@ -143,50 +150,55 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shingles and links with nothing, not even its like.
     """
     classes, frequent = frequencies(docs, text, words)
-    text_key = F.xxhash64(docs[text])
-    signed = stored(docs.select(docs[doc_id].alias("id"), text_key.alias("text_key"),
+    signed = stored(docs.select(docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("text_key"),
                                 _signature(docs[text], words, percent, classes, frequent).alias("s"))
                     .select("id", "text_key", "s.*"), "signatures")
-    sets = signed.where("n > 0").groupBy("digest").agg(
-        F.first("n").alias("n"), F.min("text_key").alias("text_key"), F.first("keys").alias("keys"))
-    index = stored(sets.select("digest", "n", "text_key", F.explode("keys").alias("key")), "shingle-index")
-    met = index.groupBy("key").agg(F.count("*").alias("sets"), F.min("digest").alias("a"), F.max("digest").alias("b")).where("sets > 1")
-    met = stored(met, "shingle-keys")
-    members = stored(index.join(met.where("sets > 2").select("key", "a"), "key"), "shingle-members")
-    pairs = stored(met.where("sets = 2").select("a", "b")
-                   .unionByName(members.where("digest != a").select("a", F.col("digest").alias("b"))).distinct(), "shingle-pairs")
-
-    # The sets of the texts that met another, found again from the texts themselves.
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-              .join(signed.groupBy("digest").agg(F.min("text_key").alias("text_key")), "digest"))
-    wanted = stored(wanted, "compared-texts")
-    bits = set_bits(wanted.select(F.col("text_key").alias("digest")), 3)
-    near = may_repeat(docs.select(text_key.alias("digest"), docs[text].alias("text")), bits, 3).where("maybe3")
-    texts = near.groupBy("digest").agg(F.first("text").alias("text")).withColumnRenamed("digest", "text_key")
-    full = stored(wanted.join(texts, "text_key").select("digest", _shingles(F.col("text"), words).alias("shingles")), "shingle-sets")
+    sets = stored(signed.where("n > 0").groupBy("node").agg(
+        F.min("id").alias("id"), F.min("text_key").alias("text_key"), F.first("n").alias("n"), F.first("keys").alias("keys")), "sets")
+    index = sets.select("node", F.explode("keys").alias("key"))
+    met = stored(index.groupBy("key").agg(F.count("*").alias("sets"), F.min("node").alias("a"), F.max("node").alias("b"))
+                 .where("sets > 1"), "shingle-keys")
+    members = stored(index.join(met.where("sets > 2").select("key"), "key"), "shingle-members")
+    # An edited copy has shingles of its own among its first, so the original meets others under most keys.
+    degrees = members.groupBy("node").count()
+    pivots = members.join(degrees, "node").groupBy("key").agg(F.max(F.struct("count", "node")).alias("pivot"))
+    pairs = (met.where("sets = 2").select("a", "b").unionByName(
+        members.join(pivots, "key").where("node != pivot.node")
+        .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))).distinct())
+    pairs = stored(_near_in_size(pairs, sets, percent), "shingle-pairs")
+    links = stored(_links(pairs, _wanted_sets(docs, text, words, sets, pairs), percent), "links")
+    nodes = sets.select("node")
+    group = stored(connected_components(nodes, links, "node", "a", "b"), "groups")
 
-    links = stored(_links(pairs, full, percent), "links")
-    nodes = wanted.select("digest")
-    group = stored(connected_components(nodes, links, "digest", "a", "b"), "groups")
     # Texts that met under a key but are not in one group yet: compare those across groups.
-    named = members.select("key", "digest", "n").join(group, "digest")
+    named = members.select("key", "node").join(group, "node")
     apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    left = stored(named.join(apart.select("key"), "key"), "apart")
-    other = left.select("key", F.col("digest").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-    across = (left.withColumnRenamed("digest", "a").join(other, "key")
+    left = stored(named.join(apart.select("key"), "key").join(sets.select("node", "n"), "node"), "apart")
+    other = left.select("key", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+    across = (left.withColumnRenamed("node", "a").join(other, "key")
               .where(f"a < b and component != cb and 100 * least(n, nb) >= {percent} * greatest(n, nb)")
               .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = stored(_links(across, full, percent), "links")
+    across = stored(across, "shingle-pairs")
+    more = stored(_links(across, _wanted_sets(docs, text, words, sets, across), percent), "links")
     if not more.isEmpty():
-        group = stored(connected_components(nodes, links.unionByName(more), "digest", "a", "b"), "groups")
-
-    least = (signed.where("n > 0").groupBy("digest").agg(F.min("id").alias("id")).join(group, "digest", "left")
-             .select("digest", "id", F.coalesce("component", "digest").alias("component")))
-    names = least.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = stored(least.join(names, "component").select("digest", "component_id"), "components")
-    rows = signed.where("n > 0").join(named, "digest").select("id", "n", "component_id") \
-        .unionByName(signed.where("n = 0").select("id", "n", F.col("id").alias("component_id")))
-    return rows.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), "component_id")
+        group = stored(connected_components(nodes, links.unionByName(more), "node", "a", "b"), "groups")
+
+    least = sets.select("node", "id").join(group, "node")
+    names = stored(least.groupBy("component").agg(F.min("id").alias("component_id")), "components")
+    named = stored(group.join(names, "component").select("node", "component_id"), "components")
+    rows = signed.where("n > 0").join(named, "node").select("id", "n", "component_id")
+    alone = signed.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
+    return rows.unionByName(alone).select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), "component_id")
+
+
+def _wanted_sets(docs: DataFrame, text: str, words: int, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The shingle sets of all nodes in ``pairs``, found again from the texts themselves."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+                    .join(sets.select("node", "text_key"), "node"), "compared-texts")
+    bits = set_bits(wanted.select(F.col("text_key").alias("digest")), 3)
+    near = may_repeat(docs.select(F.xxhash64(docs[text]).alias("digest"), docs[text].alias("text")), bits, 3).where("maybe3")
+    texts = near.groupBy("digest").agg(F.first("text").alias("text")).withColumnRenamed("digest", "text_key")
+    return stored(wanted.join(texts, "text_key").select("node", _shingles(F.col("text"), words).alias("shingles")), "shingle-sets")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
