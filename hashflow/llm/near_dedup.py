@@ -77,17 +77,23 @@ def frequencies(docs: DataFrame, text: str, words: int) -> tuple[np.ndarray, int
     return classes, max(4, int(np.ceil(np.log2(documents * FREQUENT))))
 
 
-def index_keys(shingles: np.ndarray, classes: np.ndarray, frequent: int, percent: int) -> np.ndarray:
-    """The keys under which a shingle set meets every set that is similar enough."""
+def index_keys(shingles: np.ndarray, classes: np.ndarray, frequent: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which a shingle set meets every set that is similar enough.
+
+    With each key comes how many shingles are left from it on: no more than that can be
+    shared with a set whose first common shingle it is.
+    """
     if not len(shingles):
-        return shingles
+        return shingles, shingles
     level = classes[(shingles % np.uint64(BUCKETS)).astype(np.int64)].astype(np.uint64)
     prefix = len(shingles) + (-len(shingles) * percent // 100) + 1
     order = np.argsort(level << np.uint64(58) | shingles >> np.uint64(6), kind="stable")[: prefix + 1]
-    first, often = shingles[order], level[order] >= frequent
+    first, often, rest = shingles[order], level[order] >= frequent, len(shingles) - np.arange(len(order))
     pairs = first[often]
     low, high = np.triu_indices(len(pairs), 1)
-    return np.concatenate([first[:prefix][~often[:prefix]], mixed(pairs[low] * np.uint64(3) + pairs[high])])
+    alone = ~often[:prefix]
+    return (np.concatenate([first[:prefix][alone], mixed(pairs[low] * np.uint64(3) + pairs[high])]),
+            np.concatenate([rest[:prefix][alone], rest[often][low]]))
 
 
 def _signature(text: Column, words: int, percent: int, classes: np.ndarray, frequent: int) -> Column:
@@ -97,16 +103,20 @@ def _signature(text: Column, words: int, percent: int, classes: np.ndarray, freq
     """
 
     def sign(texts: pa.Array) -> pa.Array:
-        n, node, keys = [], [], []
+        n, node, keys, rest = [], [], [], []
         for found in shingle_sets(texts, words):
             n.append(len(found))
             node.append(int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "big", signed=True))
-            keys.append(index_keys(found, classes, frequent, percent).view(np.int64))
-        ends = np.cumsum([0] + [len(k) for k in keys])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys) if keys else [], pa.int64()))
-        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(node, pa.int64()), lists], names=["n", "node", "keys"])
+            own, left = index_keys(found, classes, frequent, percent)
+            keys.append(own.view(np.int64))
+            rest.append(left.astype(np.int32))
+        ends = pa.array(np.cumsum([0] + [len(k) for k in keys]), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x) if x else [], kind))
+                 for x, kind in ((keys, pa.int64()), (rest, pa.int32()))]
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(node, pa.int64()), *lists],
+                                          names=["n", "node", "keys", "rest"])
 
-    return F.arrow_udf(sign, "struct<n: long, node: long, keys: array<long>>")(text)
+    return F.arrow_udf(sign, "struct<n: long, node: long, keys: array<long>, rest: array<int>>")(text)
 
 
 def _shingles(text: Column, words: int) -> Column:
@@ -133,11 +143,10 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.where(F.col("common") * 100 >= (F.col("n") - F.col("common")) * percent).select("a", "b")
 
 
-def _near_in_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose sets differ too much in size to be similar enough."""
-    return (pairs.join(sizes.select(F.col("node").alias("a"), F.col("n").alias("na")), "a")
-            .join(sizes.select(F.col("node").alias("b"), F.col("n").alias("nb")), "b")
-            .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent).select("a", "b"))
+def _may_link(percent: int) -> Column:
+    """Can two sets that meet under a key, of n and nb shingles with rest and restb left, be similar enough?"""
+    common = F.least("rest", "restb")
+    return common * 100 >= (F.col("n") + F.col("nb") - common) * percent
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
@@ -154,29 +163,27 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                 _signature(docs[text], words, percent, classes, frequent).alias("s"))
                     .select("id", "text_key", "s.*"), "signatures")
     sets = stored(signed.where("n > 0").groupBy("node").agg(
-        F.min("id").alias("id"), F.min("text_key").alias("text_key"), F.first("n").alias("n"), F.first("keys").alias("keys")), "sets")
-    index = sets.select("node", F.explode("keys").alias("key"))
-    met = stored(index.groupBy("key").agg(F.count("*").alias("sets"), F.min("node").alias("a"), F.max("node").alias("b"))
-                 .where("sets > 1"), "shingle-keys")
-    members = stored(index.join(met.where("sets > 2").select("key"), "key"), "shingle-members")
+        F.min("id").alias("id"), F.min("text_key").alias("text_key"), F.first("n").alias("n"),
+        F.first(F.arrays_zip("keys", "rest")).alias("keys")), "sets")
+    met = sets.select(F.explode("keys.keys").alias("key")).groupBy("key").count().where("count > 1")
+    members = stored(sets.select("node", "n", F.inline("keys").alias("key", "rest")).join(met.select("key"), "key"), "shingle-members")
     # An edited copy has shingles of its own among its first, so the original meets others under most keys.
     degrees = members.groupBy("node").count()
-    pivots = members.join(degrees, "node").groupBy("key").agg(F.max(F.struct("count", "node")).alias("pivot"))
-    pairs = (met.where("sets = 2").select("a", "b").unionByName(
-        members.join(pivots, "key").where("node != pivot.node")
-        .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))).distinct())
-    pairs = stored(_near_in_size(pairs, sets, percent), "shingle-pairs")
+    pivots = (members.join(degrees, "node").groupBy("key").agg(F.max(F.struct("count", "node", "n", "rest")).alias("p"))
+              .select("key", F.col("p.node").alias("b"), F.col("p.n").alias("nb"), F.col("p.rest").alias("restb")))
+    pairs = stored(members.join(pivots, "key").where(_may_link(percent) & (F.col("node") != F.col("b")))
+                   .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct(), "shingle-pairs")
     links = stored(_links(pairs, _wanted_sets(docs, text, words, sets, pairs), percent), "links")
     nodes = sets.select("node")
     group = stored(connected_components(nodes, links, "node", "a", "b"), "groups")
 
     # Texts that met under a key but are not in one group yet: compare those across groups.
-    named = members.select("key", "node").join(group, "node")
+    named = members.join(group, "node")
     apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    left = stored(named.join(apart.select("key"), "key").join(sets.select("node", "n"), "node"), "apart")
-    other = left.select("key", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+    left = stored(named.join(apart.select("key"), "key"), "apart")
+    other = left.select("key", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("rest").alias("restb"), F.col("component").alias("cb"))
     across = (left.withColumnRenamed("node", "a").join(other, "key")
-              .where(f"a < b and component != cb and 100 * least(n, nb) >= {percent} * greatest(n, nb)")
+              .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("cb")) & _may_link(percent))
               .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
     across = stored(across, "shingle-pairs")
     more = stored(_links(across, _wanted_sets(docs, text, words, sets, across), percent), "links")
