@@ -154,7 +154,8 @@ def recurring_passages(docs: DataFrame, window: int) -> DataFrame:
     different = stored(found.groupBy("id", "stretch").agg(F.count("*").alias("n")), "different-stretches")
     windows = stored(different.select("id", F.col("n").alias("copies"), F.posexplode(_windows(F.col("stretch"), window)).alias("place", "window")),
                      "windows")
-    recur = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
+    # Stored apart from the join below, so that its large groups can be split.
+    recur = stored(windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window"), "recurring-windows")
     places = windows.where("copies = 1").join(recur, "window").groupBy("id").agg(F.collect_list("place").alias("places"))
     once = (different.where("n = 1").join(places, "id")
             .select("id", F.explode(_cut_passages(F.col("stretch"), F.col("places"), window)).alias("passage")))
