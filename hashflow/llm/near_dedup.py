@@ -54,8 +54,8 @@ def frequencies(docs: DataFrame, text: str, words: int) -> tuple[np.ndarray, int
     """The order class of each bucket of shingles, and the class from which they are frequent.
 
     Classes are the binary logarithm of how many documents hold a shingle of the bucket.
-    Each task counts all of its documents and reports the buckets well above its mean;
-    the others are class 0. Any fixed classes give a right join; good ones give a fast one.
+    Each task counts all of its documents and reports the buckets above its mean; those
+    that stay rare are class 0. Any fixed classes give a right join; good ones give a fast one.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,12 +64,12 @@ def frequencies(docs: DataFrame, text: str, words: int) -> tuple[np.ndarray, int
             for found in shingle_sets(batch.column(0), words):
                 np.add.at(total, (found % np.uint64(BUCKETS)).astype(np.int64), 1)
                 rows += 1
-        at = np.flatnonzero(total > 1 + total.mean() + 4 * np.sqrt(total.mean()))
+        at = np.flatnonzero(total > total.mean() + 2 * np.sqrt(total.mean()))
         yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1), pa.int32()), pa.array(np.append(total[at], rows), pa.int64())],
                                          names=["bucket", "n"])
 
     sums = (docs.select(docs[text].alias("text")).mapInArrow(count, "bucket int, n long")
-            .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("bucket").agg(F.sum("n").alias("n")).where("n >= 8 or bucket < 0").toPandas())
     known = sums[sums["bucket"] >= 0]
     classes = np.zeros(BUCKETS, np.uint8)
     classes[known["bucket"]] = np.log2(known["n"]).astype(np.uint8)
