@@ -154,8 +154,9 @@ def learn_quality(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", t
             out.append(pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found, pa.int32())))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
-    rows = (docs.join(F.broadcast(sample), docs[doc_id] == sample.id)
-            .select("id", "grade", F.arrow_udf(of, "array<int>")(docs[text]).alias("found")).toArrow().sort_by("id"))
+    texts = docs.select(docs[doc_id].alias("of"), docs[text].alias("text"))
+    rows = (texts.join(F.broadcast(sample), F.col("of") == F.col("id"))
+            .select("id", "grade", F.arrow_udf(of, "array<int>")("text").alias("found")).toArrow().sort_by("id"))
     if not rows.num_rows:
         return None
     found = rows["found"].combine_chunks()
