@@ -28,9 +28,9 @@ from hashflow.llm.words import slices, text_bytes
 from hashflow.session import job_folder
 from hashflow.sources.tables import read_table
 
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 2_000_000
 #: Different pieces a task remembers; it starts afresh beyond that.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 250_000
 BLOCK_SCHEMA = ("part int, block int, n_tokens long, doc_ids array<long>, lengths array<long>, "
                 "planes array<binary>, counts array<binary>")
 

@@ -17,7 +17,7 @@ BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 #: A to Z in lower case, other ASCII than letters a blank; bytes of non-ASCII characters stay.
 LETTERS = np.array([b | 32 if chr(b).isascii() and chr(b).isalpha() else b if b > 127 else 32 for b in range(256)], np.uint8)
 #: Bytes of text hashed at once: bounds the memory of the 8-byte arrays made per byte.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
