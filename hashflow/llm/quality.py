@@ -29,8 +29,8 @@ RATE = 0.2
 SAMPLE_ROWS = 20_000
 #: A feature must occur in so many fitted documents to get a weight.
 LEAST_DOCUMENTS = 3
-#: The mean grade of those must differ from that of all by so many standard deviations, and standard errors.
-LEAST_EFFECT, LEAST_ERRORS = 0.5, 2.5
+#: How often those exceed some grade must differ from all by so many standard deviations, and standard errors.
+LEAST_EFFECT, LEAST_ERRORS = 0.7, 3.0
 RESULT = "struct<expected_grade: double, top_probability: double>"
 
 
@@ -105,13 +105,18 @@ def fit(found: np.ndarray, first: np.ndarray, grades: np.ndarray, steps: int = 1
     """
     row = np.repeat(np.arange(len(grades)), np.diff(first))
     n = np.bincount(found, minlength=WIDTH)
-    apart = np.abs(np.bincount(found, weights=grades[row] - grades.mean(), minlength=WIDTH)) / np.maximum(n, 1)
-    use = np.flatnonzero((n >= LEAST_DOCUMENTS) & (apart > grades.std() * np.maximum(LEAST_EFFECT, LEAST_ERRORS / np.sqrt(np.maximum(n, 1)))))
+    top = max(int(grades.max()), 1) if len(grades) else 1
+    least = np.maximum(LEAST_EFFECT, LEAST_ERRORS / np.sqrt(np.maximum(n, 1)))
+    telling = np.zeros(WIDTH, bool)
+    for grade in range(top):
+        above = (grades > grade).astype(float)
+        apart = np.abs(np.bincount(found, weights=(above - above.mean())[row], minlength=WIDTH)) / np.maximum(n, 1)
+        telling |= apart > least * above.std()
+    use = np.flatnonzero((n >= LEAST_DOCUMENTS) & telling)
     place = np.full(WIDTH, -1)
     place[use] = np.arange(len(use))
     held = place[found] >= 0
     row, col = row[held], place[found][held]
-    top = max(int(grades.max()), 1) if len(grades) else 1
     theta = np.zeros(len(use) + top)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
