@@ -29,8 +29,10 @@ from hashflow.session import job_folder
 from hashflow.sources.tables import read_table
 
 BLOCK_TOKENS = 2_000_000
+#: Bytes of text encoded at once: the more, the more pieces repeat.
+ENCODED_BYTES = 16 << 20
 #: Different pieces a task remembers; it starts afresh beyond that.
-KNOWN_PIECES = 250_000
+KNOWN_PIECES = 500_000
 BLOCK_SCHEMA = ("part int, block int, n_tokens long, doc_ids array<long>, lengths array<long>, "
                 "planes array<binary>, counts array<binary>")
 
@@ -106,7 +108,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_json: str, end_id:
         encoder = PieceEncoder(tokenizer_json)
         number, held, doc_ids, lengths, ids = 0, 0, [], [], []
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", ENCODED_BYTES):
                 found, n = encoder.encode(part.column(1))
                 every = np.full(len(found) + len(n), end_id, np.uint32)
                 inside = np.ones(len(every), bool)
