@@ -36,7 +36,16 @@ def post_text(sentence: Column | str, tags: Column | str) -> Column:
     return F.concat(_col(sentence), F.lit(" "), tag_labels(tags))
 
 
+def one_json_value(text: Column | str) -> Column:
+    """``text`` if it is exactly one JSON value, else null.
+
+    Spark's JSON readers stop after the first value; inside an array, whatever follows it shows.
+    """
+    t = _col(text)
+    return F.when(F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2, t)
+
+
 def hash_tokens(text: Column | str) -> Column:
     """Whitespace-separated tokens of ``text`` that start with '#', without the '#'."""
-    tokens = F.split(_col(text), r"\s+")
+    tokens = F.split(_col(text), r"(?U)\s+")
     return F.transform(F.filter(tokens, lambda w: w.startswith("#")), lambda w: F.substring(w, 2, 1 << 30))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hashflow.functions.text import utf8_text
+from hashflow.functions.text import one_json_value, utf8_text
 from hashflow.schema import CORRUPT_COLUMN, DECODE_SCHEMA, TOPIC_POST_COLUMNS, TOPIC_POST_SCHEMA
 
 RECORD_KEY = ["partition", "offset"]
@@ -34,7 +34,7 @@ def parse_fields(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = (),
     A row whose payload is null or not a JSON object keeps its place with null fields.
     """
     wanted = T.StructType([f for f in schema.fields if f.name in set(fields)])
-    parsed = F.from_json(utf8_text(value), wanted)
+    parsed = F.from_json(one_json_value(utf8_text(value)), wanted)
     return df.select(*keep, F.inline(F.array(parsed)))
 
 
@@ -56,13 +56,12 @@ def decode_posts(df: DataFrame, value: str = "value", keep: Sequence[str] | None
     as its JSON text, an object inside the tag array as text, and a quoted NaN
     as a number. With ``strict`` (the default) the records where that may have
     happened are parsed again into a variant and such fields are flagged and
-    nulled; the second parse runs only for those few records. (Both parsers stop
-    after the first JSON value, so text after it goes unnoticed.)
+    nulled; the second parse runs only for those few records.
     """
     keep = RECORD_KEY if keep is None else list(keep)
-    parsed = F.from_json(utf8_text(value), DECODE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    parsed = F.from_json(one_json_value(utf8_text(value)), DECODE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
     rows = df.select(*keep, F.col(value).alias("_value"), F.inline(F.array(parsed)))
-    lenient = F.col(CORRUPT_COLUMN).isNotNull()
+    lenient = F.col(CORRUPT_COLUMN).isNotNull() | (F.col("_value").isNotNull() & one_json_value(utf8_text("_value")).isNull())
     if not strict:
         return rows.select(*keep, *TOPIC_POST_COLUMNS, lenient.alias("corrupt"))
     # Lenient parsing shows where it may have been lenient: nested values come back

@@ -20,7 +20,7 @@ UTC = dt.timezone.utc
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 STRING_FIELDS = ["id", "text", "username", "created_at", "streaming_timestamp", "batch_id"]
 INT_FIELDS = ["likes", "retweets", "total_likes", "total_retweets"]
-ISO_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$")
+ISO_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\Z")
 BAD = object()
 
 
