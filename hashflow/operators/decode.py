@@ -35,7 +35,10 @@ def parse_fields(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = (),
     """
     wanted = T.StructType([f for f in schema.fields if f.name in set(fields)])
     parsed = F.from_json(one_json_value(utf8_text(value)), wanted)
-    return df.select(*keep, F.inline(F.array(parsed)))
+    rows = df.select(*keep, F.inline(F.array(parsed)))
+    # JSON has no NaN or infinity: those come from quoted text.
+    finite = {f.name: F.when(F.abs(f.name) < float("inf"), F.col(f.name)) for f in wanted if f.dataType == T.DoubleType()}
+    return rows.withColumns(finite) if finite else rows
 
 
 STRING_FIELDS = ["id", "text", "username", "created_at", "streaming_timestamp", "batch_id"]

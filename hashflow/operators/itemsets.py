@@ -1,57 +1,17 @@
-"""Frequent tag sets (Apriori, level by level, on Spark).
-
-Every frequent k-set is a frequent (k-1)-set extended by one larger tag. Level k
-therefore needs only the frequent (k-1)-sets, which are few: a set held by at
-least ``min_share`` of M records can be counted at most
-``1 / min_share * (average number of (k-1)-subsets per record)`` times over. That
-list is placed in the plan as a literal; each record tests which of those sets it
-contains, extends them by its larger tags, and a partial aggregate counts the
-candidates. Per level, only counts and the new frequent sets reach the driver.
-"""
+"""Frequent tag sets, found with Spark ML's parallel FP-growth."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashflow.session import materialize
-
-# Largest number of frequent sets carried from one level to the next as a literal.
-MAX_LEVEL_SETS = 200_000
-
-
-def _literal_sets(sets: list[list[str]]) -> Column:
-    return F.array(*[F.array(*[F.lit(t) for t in s]) for s in sets])
-
 
 def frequent_sets(record_sets: DataFrame, min_share: float = 0.01, tags: str = "tags") -> DataFrame:
     """Tag sets held by at least ``min_share`` of the records: (tags, size, support).
 
-    ``record_sets`` has one row per record with its non-empty, sorted, distinct
-    tag array; it is checkpointed once, since every level reads it.
+    ``record_sets`` has one row per record with its non-empty array of distinct tags.
+    The tags of a set are sorted.
     """
-    spark = record_sets.sparkSession
-    schema = "tags array<string>, size int, support bigint"
-    records = materialize(record_sets.select(F.col(tags).alias("rec")))
-    m = records.count()
-    if m == 0:
-        return spark.createDataFrame([], schema)
-    enough = F.col("support") >= F.lit(min_share) * F.lit(m)
-    candidates = records.select(F.explode(F.transform("rec", lambda t: F.array(t))).alias("set"))
-    found: list[tuple[list[str], int, int]] = []
-    size = 1
-    while True:
-        level = (candidates.groupBy("set").agg(F.count(F.lit(1)).alias("support")).where(enough)
-                 .limit(MAX_LEVEL_SETS + 1).collect())
-        if not level:
-            break
-        if len(level) > MAX_LEVEL_SETS:
-            raise ValueError(f"more than {MAX_LEVEL_SETS} frequent sets of size {size}; raise min_share")
-        found += [(list(r.set), size, r.support) for r in level]
-        previous = _literal_sets([list(r.set) for r in level])
-        held = F.filter(previous, lambda s: F.forall(s, lambda t: F.array_contains(F.col("rec"), t)))
-        extended = F.flatten(F.transform(held, lambda s: F.transform(
-            F.filter("rec", lambda t: t > F.element_at(s, -1)), lambda t: F.concat(s, F.array(t)))))
-        candidates = records.select(F.explode(extended).alias("set"))
-        size += 1
-    return spark.createDataFrame(found, schema)
+    found = FPGrowth(itemsCol=tags, minSupport=min_share).fit(record_sets.select(tags)).freqItemsets
+    return found.select(F.array_sort("items").alias("tags"), F.size("items").alias("size"), F.col("freq").alias("support"))

@@ -31,7 +31,9 @@ class TagTotals:
         """The ledger's (increment, version) entries; one small row per merge."""
         try:
             return [(r.increment, r.version) for r in self._ledger().collect()]
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def current(self) -> DataFrame:

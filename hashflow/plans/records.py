@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hashflow.functions.ids import batch_position
 from hashflow.functions.time import next_tick, tick_floor
 from hashflow.operators.decode import RECORD_KEY, decode_posts, distinct_records, parse_fields
 from hashflow.operators.quality import broken_rules, is_json_object, post_rule_checks, quarantine
@@ -83,8 +84,7 @@ _AUDIT_SCHEMA = T.StructType([
 def engagement_audit(spark: SparkSession, data_dir: str, tolerance: float = 1e-9) -> DataFrame:
     """Records whose totals or viral score disagree with likes, retweets and batch position."""
     recs = parse_fields(messages(spark, data_dir), _AUDIT_SCHEMA.names, RECORD_KEY, schema=_AUDIT_SCHEMA).distinct()
-    tail = F.substring_index("batch_id", "-", -1)
-    pos = F.when(tail.rlike("^[0-9]+$"), tail.try_cast("decimal(38,0)"))
+    pos = batch_position("batch_id").try_cast("decimal(38,0)")
     recs = recs.select("*", pos.alias("pos")).where(
         F.col("likes").isNotNull() & F.col("retweets").isNotNull() & F.col("pos").isNotNull())
     want_likes = F.col("likes") + F.pmod("pos", F.lit(100))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hashflow.functions.tags import fold_tag
 from hashflow.functions.time import next_tick
 from hashflow.operators.counts import count_tags, leaderboard
-from hashflow.operators.decode import RECORD_KEY, explode_tags, tag_records, topic_tag_occurrences
+from hashflow.operators.decode import RECORD_KEY, explode_tags, parse_fields, tag_records, topic_tag_occurrences
 from hashflow.operators.ranking import rank_by_count, top_per_group
 from hashflow.operators.tagstats import tag_pairs
 from hashflow.operators.ticks import cumulative_history, tick_increments
@@ -83,18 +83,15 @@ def group_offset_resume_counts(spark: SparkSession, data_dir: str, group_id: str
                .groupBy("partition")
                .agg(F.max(F.struct("committed_at", "committed_offset")).alias("last"))
                .select("partition", F.col("last.committed_offset").alias("committed_offset")))
-    occ = (_occurrences(spark, data_dir).join(commits, "partition")
-           .where(F.col("offset") >= F.col("committed_offset")))
-    return leaderboard(count_tags(occ)).select("hashtag", "count", "rank")
+    unread = messages(spark, data_dir).join(commits, "partition").where(F.col("offset") >= F.col("committed_offset"))
+    return leaderboard(count_tags(topic_tag_occurrences(unread))).select("hashtag", "count", "rank")
 
 
 def exactly_once_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard where each post id counts once: its first arrival by time, partition, offset."""
-    recs = tag_records(messages(spark, data_dir), ["id"], ["timestamp"]).where(F.col("id").isNotNull())
-    first = (recs.groupBy("id").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("f"))
-             .select(F.col("f.partition").alias("partition"), F.col("f.offset").alias("offset")))
-    kept = recs.join(first, RECORD_KEY, "left_semi")
-    return leaderboard(count_tags(explode_tags(kept))).select("hashtag", "count", "rank")
+    recs = parse_fields(messages(spark, data_dir), ["id", "hashtags"], ["timestamp", *RECORD_KEY]).where("id is not null")
+    first = recs.groupBy("id").agg(F.min_by("hashtags", F.struct("timestamp", *RECORD_KEY)).alias("hashtags"))
+    return leaderboard(count_tags(explode_tags(first, keep=["id"]))).select("hashtag", "count", "rank")
 
 
 def case_folded_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

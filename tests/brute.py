@@ -491,7 +491,7 @@ def engagement_audit(d):
         lk, rt, bid = obj.get("likes"), obj.get("retweets"), obj.get("batch_id")
         if not (isinstance(lk, int) and not isinstance(lk, bool) and isinstance(rt, int) and not isinstance(rt, bool)):
             continue
-        if not isinstance(bid, str) or not re.fullmatch(r"[0-9]+", bid.rsplit("-", 1)[-1]):
+        if not isinstance(bid, str) or not re.search(r"-[0-9]+\Z", bid):
             continue
         pos = int(bid.rsplit("-", 1)[-1])
         tl, tr, vs = obj.get("total_likes"), obj.get("total_retweets"), obj.get("viral_score")
@@ -827,7 +827,7 @@ def send_batch_summary(d):
         if pid is not None:
             a[1].add(pid)
         bid = clean(field(obj, "batch_id"))
-        if bid is not None and re.fullmatch(r"[0-9]+", bid.rsplit("-", 1)[-1]):
+        if bid is not None and re.search(r"-[0-9]+\Z", bid):
             a[2] = max(a[2] or 0, int(bid.rsplit("-", 1)[-1])) if a[2] is not None else int(bid.rsplit("-", 1)[-1])
         a[3].append(r["timestamp"])
     return [(rid, st, a[0], len(a[1]), a[2], min(a[3]), max(a[3])) for (rid, st), a in acc.items()]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import brute
 from compare import as_multiset
+from hashflow.operators.itemsets import frequent_sets
 from hashflow.plans import corpus, synth, tags
 
 N = 1_000_000
@@ -64,6 +65,13 @@ def test_frequent_sets_are_closed_under_subsets(spark, sf001):
                 assert sub in got and got[sub] >= sup
 
 
+def test_frequent_sets_of_few_records(spark):
+    records = spark.createDataFrame([(["b", "a"],), (["a"],), (["a", "b", "c"],), (["a"],)], "tags array<string>")
+    got = {(tuple(r.tags), r.size, r.support) for r in frequent_sets(records, 0.5).collect()}
+    assert got == {(("a",), 1, 4), (("b",), 1, 2), (("a", "b"), 2, 2)}
+    assert frequent_sets(records.where("false")).count() == 0
+
+
 def test_sampled_tags_follow_the_laws(spark, sf001):
     df = synth.sample_post_tags(spark, sf001, N)
     sizes = dict(df.groupBy(F.size("hashtags").alias("k")).count().collect())

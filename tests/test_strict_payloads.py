@@ -2,7 +2,7 @@
 
 import pytest
 
-from hashflow.functions.ids import digits_to_seq
+from hashflow.functions.ids import batch_position, digits_to_seq
 from hashflow.functions.text import hash_tokens
 from hashflow.functions.time import is_iso_time
 from hashflow.operators.decode import decode_posts, parse_fields
@@ -28,3 +28,15 @@ def test_patterns_reach_the_end_of_the_text(spark):
     df = spark.createDataFrame([("000001\n", "2024-01-01T00:00:00\n", "a #b　#c")], "id string, at string, text string")
     row = df.select(digits_to_seq("id").alias("id"), is_iso_time("at").alias("at"), hash_tokens("text").alias("tags")).first()
     assert (row.id, row.at, row.tags) == (None, False, ["b", "c"])
+
+
+def test_a_batch_position_follows_a_dash(spark):
+    ids = ["1.5-12", "12", "a-b-3", "1-", "1-2\n", "", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "batch_id string").select(batch_position("batch_id")).collect()
+    assert [r[0] for r in rows] == ["12", None, "3", None, None, None, None]
+
+
+def test_quoted_numbers_that_are_not_finite_are_no_scores(spark):
+    payloads = ['{"viral_score":0.5}', '{"viral_score":"NaN"}', '{"viral_score":"Infinity"}', '{"viral_score":"-Infinity"}', "{}"]
+    rows = parse_fields(spark.createDataFrame([(p.encode(),) for p in payloads], "value binary"), ["viral_score"]).collect()
+    assert [r.viral_score for r in rows] == [0.5, None, None, None, None]
