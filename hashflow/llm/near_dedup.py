@@ -69,12 +69,13 @@ def frequencies(docs: DataFrame, text: str, words: int) -> tuple[np.ndarray, int
                                          names=["bucket", "n"])
 
     sums = (docs.select(docs[text].alias("text")).mapInArrow(count, "bucket int, n long")
-            .groupBy("bucket").agg(F.sum("n").alias("n")).where("n >= 8 or bucket < 0").toPandas())
-    known = sums[sums["bucket"] >= 0]
-    classes = np.zeros(BUCKETS, np.uint8)
-    classes[known["bucket"]] = np.log2(known["n"]).astype(np.uint8)
-    documents = max(int(sums["n"][sums["bucket"] < 0].sum()), 1)
-    return classes, max(4, int(np.ceil(np.log2(documents * FREQUENT))))
+            .groupBy("bucket").agg(F.sum("n").alias("n")).where("n >= 8 or bucket < 0")
+            .select("bucket", F.log2(F.greatest("n", F.lit(1))).cast("float").alias("level")).toArrow())
+    bucket, level = sums["bucket"].to_numpy(), sums["level"].to_numpy()
+    classes = np.zeros(BUCKETS + 1, np.uint8)
+    classes[bucket] = level.astype(np.uint8)
+    documents = max(2.0 ** level[bucket < 0].max(initial=0), 1)
+    return classes[:BUCKETS], max(4, int(np.ceil(np.log2(documents * FREQUENT))))
 
 
 def index_keys(shingles: np.ndarray, classes: np.ndarray, frequent: int, percent: int) -> tuple[np.ndarray, np.ndarray]:

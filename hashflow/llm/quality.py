@@ -31,6 +31,8 @@ SAMPLE_ROWS = 20_000
 LEAST_DOCUMENTS = 3
 #: How often those exceed some grade must differ from all by so many standard deviations, and standard errors.
 LEAST_EFFECT, LEAST_ERRORS = 0.7, 3.0
+#: Occurrences of features summed at once: bounds the memory of the fit.
+BLOCK = 1 << 20
 RESULT = "struct<expected_grade: double, top_probability: double>"
 
 
@@ -98,25 +100,33 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
+def _sums(found: np.ndarray, row: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """For each feature, the sum of ``of`` over the texts that have it."""
+    total = np.zeros(WIDTH)
+    for at in range(0, len(found), BLOCK):
+        total += np.bincount(found[at: at + BLOCK], weights=of[row[at: at + BLOCK]], minlength=WIDTH)
+    return total
+
+
 def fit(found: np.ndarray, first: np.ndarray, grades: np.ndarray, steps: int = 1500, penalty: float = 1e-5) -> QualityModel:
     """Maximum likelihood of the grades under the cumulative-link model, with squared weights penalised.
 
     Adam on the full sample; thresholds stay ordered because their gaps are fitted as logarithms.
     """
-    row = np.repeat(np.arange(len(grades)), np.diff(first))
-    n = np.bincount(found, minlength=WIDTH)
+    row = np.repeat(np.arange(len(grades), dtype=np.int32), np.diff(first))
+    n = _sums(found, row, np.ones(len(grades)))
     top = max(int(grades.max()), 1) if len(grades) else 1
     least = np.maximum(LEAST_EFFECT, LEAST_ERRORS / np.sqrt(np.maximum(n, 1)))
     telling = np.zeros(WIDTH, bool)
     for grade in range(top):
         above = (grades > grade).astype(float)
-        apart = np.abs(np.bincount(found, weights=(above - above.mean())[row], minlength=WIDTH)) / np.maximum(n, 1)
+        apart = np.abs(_sums(found, row, above - above.mean())) / np.maximum(n, 1)
         telling |= apart > least * above.std()
     use = np.flatnonzero((n >= LEAST_DOCUMENTS) & telling)
     place = np.full(WIDTH, -1)
     place[use] = np.arange(len(use))
-    held = place[found] >= 0
-    row, col = row[held], place[found][held]
+    held = (place >= 0)[found]
+    row, col = row[held], place[found[held]]
     theta = np.zeros(len(use) + top)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
