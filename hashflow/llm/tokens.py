@@ -29,8 +29,8 @@ from hashflow.session import job_folder
 from hashflow.sources.tables import read_table
 
 BLOCK_TOKENS = 2_000_000
-#: Bytes of text encoded at once: the more, the more pieces repeat.
-ENCODED_BYTES = 16 << 20
+#: Bytes of text encoded at once: bounds the memory of the arrays made per byte and piece.
+ENCODED_BYTES = 4 << 20
 #: Different pieces a task remembers; it starts afresh beyond that.
 KNOWN_PIECES = 500_000
 BLOCK_SCHEMA = ("part int, block int, n_tokens long, doc_ids array<long>, lengths array<long>, "
