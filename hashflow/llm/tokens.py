@@ -33,6 +33,8 @@ BLOCK_TOKENS = 2_000_000
 ENCODED_BYTES = 4 << 20
 #: Different pieces a task remembers; it starts afresh beyond that.
 KNOWN_PIECES = 500_000
+#: Pieces given to the tokenizer at once; its results take far more memory than the ids.
+BATCH_PIECES = 10_000
 BLOCK_SCHEMA = ("part int, block int, n_tokens long, doc_ids array<long>, lengths array<long>, "
                 "planes array<binary>, counts array<binary>")
 
@@ -49,7 +51,8 @@ class PieceEncoder:
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = [e.ids for at in range(0, len(pieces), BATCH_PIECES)
+                 for e in self.tokenizer.encode_batch_fast(pieces[at: at + BATCH_PIECES], add_special_tokens=False)]
         self.rows.update(zip(pieces, range(len(self.rows), len(self.rows) + len(pieces))))
         ends = np.cumsum([len(x) for x in found]) + self.ends[-1]
         self.ends = np.concatenate([self.ends, ends])
