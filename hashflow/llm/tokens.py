@@ -13,6 +13,7 @@ own split always falls, so the ids equal those of the whole text.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -33,8 +34,10 @@ BLOCK_TOKENS = 2_000_000
 ENCODED_BYTES = 4 << 20
 #: Different pieces a task remembers; it starts afresh beyond that.
 KNOWN_PIECES = 500_000
-#: Pieces given to the tokenizer at once; its results take far more memory than the ids.
-BATCH_PIECES = 10_000
+#: Pieces joined to one text for the tokenizer; its results take far more memory than the ids.
+JOINED_PIECES = 1_000
+#: A blank and a character that is never white space: the tokenizer splits before them.
+WORD_START = re.compile("[ ][!-~\u00c0-\u07ff]")
 BLOCK_SCHEMA = ("part int, block int, n_tokens long, doc_ids array<long>, lengths array<long>, "
                 "planes array<binary>, counts array<binary>")
 
@@ -43,7 +46,12 @@ class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, each different piece of text once."""
 
     def __init__(self, tokenizer_json: str):
+        # Spark already runs a task on every core; more threads would only compete with those.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # In a byte-level vocabulary each character of a token stands for one byte of text.
+        sizes = {i: len(token) for token, i in self.tokenizer.get_vocab().items()}
+        self.sizes = np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)], np.int64)
         self._forget()
 
     def _forget(self) -> None:
@@ -51,12 +59,20 @@ class PieceEncoder:
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        found = [e.ids for at in range(0, len(pieces), BATCH_PIECES)
-                 for e in self.tokenizer.encode_batch_fast(pieces[at: at + BATCH_PIECES], add_special_tokens=False)]
-        self.rows.update(zip(pieces, range(len(self.rows), len(self.rows) + len(pieces))))
-        ends = np.cumsum([len(x) for x in found]) + self.ends[-1]
-        self.ends = np.concatenate([self.ends, ends])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
+        """Encode new pieces and remember their ids.
+
+        Pieces that begin with a blank and a word are joined, since the tokenizer splits between
+        them again; the sizes of the tokens tell where each one ends.
+        """
+        joined = [p for p in pieces if WORD_START.match(p)]
+        alone = [p for p in pieces if not WORD_START.match(p)]
+        texts = alone + ["".join(joined[at: at + JOINED_PIECES]) for at in range(0, len(joined), JOINED_PIECES)]
+        ids = np.concatenate([np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts])
+        size = np.fromiter((len(p.encode()) for p in alone + joined), np.int64, len(pieces))
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(size)) + 1
+        self.rows.update(zip(alone + joined, range(len(self.rows), len(self.rows) + len(pieces))))
+        self.ends = np.concatenate([self.ends, ends + self.ends[-1]])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a text column and the number of ids of each row; null counts as empty."""
@@ -64,7 +80,7 @@ class PieceEncoder:
         cut = np.zeros(len(data) + 1, bool)
         cut[offsets] = True
         after = data[1:]
-        # Printable ASCII, or the first byte of a letter from U+00C0 to U+07FF: never white space.
+        # As WORD_START: printable ASCII, or the first byte of a character from U+00C0 to U+07FF.
         starts_word = ((after > 32) & (after < 127)) | ((after >= 0xC3) & (after < 0xE0))
         cut[: len(after)] |= (data[:-1] == 32) & starts_word
         at = np.flatnonzero(cut)
