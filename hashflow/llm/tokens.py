@@ -6,8 +6,9 @@ ids and lengths and the bit planes of a :class:`WaveletMatrix`. Tokens can be de
 counted and looked up from the files alone.
 
 Pieces of text repeat far more often than texts, so a task encodes each different
-piece once. Texts are cut only before a blank that starts a word, where the tokenizer's
-own split always falls, so the ids equal those of the whole text.
+piece once. Texts are cut only before a blank that starts a word and between a letter and
+a mark, where the tokenizer's own split always falls, so the ids equal those of the
+whole text.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ KNOWN_PIECES = 500_000
 JOINED_PIECES = 1_000
 #: A blank and a character that is never white space: the tokenizer splits before them.
 WORD_START = re.compile("[ ][!-~\u00c0-\u07ff]")
+#: Between an ASCII letter and one of these marks the tokenizer splits too.
+LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+STOP = np.isin(np.arange(256), list(b".,;:!?"))
 BLOCK_SCHEMA = ("part int, block int, n_tokens long, doc_ids array<long>, lengths array<long>, "
                 "planes array<binary>, counts array<binary>")
 
@@ -82,6 +86,7 @@ class PieceEncoder:
         after = data[1:]
         # As WORD_START: printable ASCII, or the first byte of a character from U+00C0 to U+07FF.
         starts_word = ((after > 32) & (after < 127)) | ((after >= 0xC3) & (after < 0xE0))
+        cut[1: len(data)] |= LETTER[data[:-1]] & STOP[after]
         cut[: len(after)] |= (data[:-1] == 32) & starts_word
         at = np.flatnonzero(cut)
         if len(at) < 2:
