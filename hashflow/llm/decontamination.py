@@ -31,6 +31,8 @@ LEAST_WORDS = 8
 #: Sampled steps of a key, the share of steps expected to agree at the largest distance, and the recall wanted.
 SAMPLED, AGREE, RECALL = 3, 0.5, 0.99
 WALKS = int(np.ceil(np.log(1 - RECALL) / np.log(1 - AGREE**SAMPLED)))
+#: Windows that walk at once: few enough for the processor's cache.
+WINDOWS = 4096
 #: Items searched for at once; a larger benchmark is taken in several passes over the documents.
 BLOCK_ITEMS = 20_000
 
@@ -47,18 +49,21 @@ class Items(NamedTuple):
 
 def walk_keys(windows: np.ndarray, length: int) -> np.ndarray:
     """A key per window (row of word hashes) and walk, from ``length`` words of each."""
-    rng = np.random.default_rng(length)
-    rows, out = np.arange(len(windows)), np.empty((len(windows), WALKS), np.uint64)
-    for walk in range(WALKS):
-        sampled = set(rng.choice(2 * length, SAMPLED, replace=False).tolist())
-        coins = rng.integers(0, 2**63, 2 * length, dtype=np.uint64)
-        at, key = np.zeros(len(windows), np.int64), np.full(len(windows), walk, np.uint64)
-        for step in range(max(sampled) + 1):
-            word = windows[rows, np.minimum(at, windows.shape[1] - 1)]
-            if step in sampled:
-                key = mixed(key * np.uint64(31) + word)
-            at += (mixed(word ^ coins[step]) & np.uint64(1)).astype(np.int64)
-        out[:, walk] = key
+    out = np.empty((len(windows), WALKS), np.uint64)
+    for low in range(0, len(windows), WINDOWS):
+        part = np.ascontiguousarray(windows[low: low + WINDOWS])
+        words, begin = part.ravel(), np.arange(len(part)) * part.shape[1]
+        last, rng = begin + part.shape[1] - 1, np.random.default_rng(length)
+        for walk in range(WALKS):
+            sampled = set(rng.choice(2 * length, SAMPLED, replace=False).tolist())
+            coins = rng.integers(0, 2**63, 2 * length, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+            at, key = begin.copy(), np.full(len(part), walk, np.uint64)
+            for step in range(max(sampled) + 1):
+                word = words[np.minimum(at, last)]
+                if step in sampled:
+                    key = mixed(key * np.uint64(31) + word)
+                at += (word * coins[step] >> np.uint64(63)).view(np.int64)
+            out[low: low + WINDOWS, walk] = key
     return out
 
 
@@ -118,8 +123,11 @@ def _matches(hashes: np.ndarray, first: np.ndarray, classes: list[Items], pairs:
         rows = np.searchsorted(first, start, side="right") - 1
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         tried = set()
-        for at, row, keys in zip(start.tolist(), rows.tolist(), walk_keys(windows, c.least).tolist()):
-            for item in {i for key in keys for i in c.keys.get(key, ())}:
+        keys = walk_keys(windows, c.least)
+        shared = np.isin(keys, np.fromiter(c.keys, np.uint64, len(c.keys)))
+        for place in np.flatnonzero(shared.any(1)).tolist():
+            at, row = int(start[place]), int(rows[place])
+            for item in {i for key in keys[place][shared[place]].tolist() for i in c.keys[key]}:
                 # Starts within the slack search the same stretch: one comparison serves them.
                 if (row, item, at // (slack + 1)) in tried:
                     continue
@@ -127,7 +135,11 @@ def _matches(hashes: np.ndarray, first: np.ndarray, classes: list[Items], pairs:
                 words = c.words[item]
                 edits = int(len(words) * EDITS)
                 low = max(int(first[row]), at - slack - edits)
-                distance, end = edit_distance(words, hashes[low: min(int(first[row + 1]), at + slack + len(words) + edits)])
+                stretch = hashes[low: min(int(first[row + 1]), at + slack + len(words) + edits)]
+                # Each word that the stretch lacks costs an edit.
+                if np.isin(words, stretch, invert=True).sum() > edits:
+                    continue
+                distance, end = edit_distance(words, stretch)
                 if distance <= edits and distance < best.get((row, item), (edits + 1,))[0]:
                     stop = low + end - int(first[row])
                     best[row, item] = distance, max(0, stop - len(words)), stop
