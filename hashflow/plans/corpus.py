@@ -6,6 +6,8 @@ repeated rows included. Rows with the same id are identical copies.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from hashflow.sources.corpus import (
     write_posts_json_arrays,
 )
 from hashflow.sources.tables import read_tag_pool
-from hashflow.sources.topic import encode_posts
+from hashflow.sources.topic import encode_posts, write_topic
 
 # Send schedule used when publishing: batch b is stamped at this UTC time plus 2 s per batch.
 PUBLISH_START_US = 1_706_745_600 * 1_000_000  # 2024-02-01T00:00:00Z
@@ -112,13 +114,17 @@ def corpus_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as JSON Lines and as JSON arrays, read both back; returns the array form."""
+    """Write the corpus as JSON Lines and as JSON arrays, read both back and compare them; returns the array form."""
     folder = job_folder(spark, "corpus-round-trip")
     corpus = posts(spark, data_dir)
     write_posts(corpus, f"{folder}/lines", "json")
     write_posts_json_arrays(corpus, f"{folder}/arrays")
-    read_posts(spark, f"{folder}/lines", json_array=False)
-    return read_posts(spark, f"{folder}/arrays", json_array=True)
+    forms = [read_posts(spark, f"{folder}/lines", json_array=False), read_posts(spark, f"{folder}/arrays", json_array=True)]
+    # Sums of row hashes do not depend on the order of rows.
+    sums = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*POST_COLUMNS).cast("decimal(38,0)"))).first() for df in [corpus, *forms]]
+    if any(s != sums[0] for s in sums):
+        raise ValueError(f"the corpus read back from {folder} differs from what was written")
+    return forms[1]
 
 
 def dedupe_corpus(corpus: DataFrame, path: str) -> int:
@@ -184,20 +190,23 @@ def publish_corpus_to_topic(spark: SparkSession, data_dir: str, batch_size: int
 
 
 def publish_corpus(spark: SparkSession, path: str, sink=None, json_array: bool = False, batch_size: int = 1000,
-                   report_every: float = 5.0) -> DataFrame:
+                   report_every: float = 5.0, servers: str | None = None, topic: str | None = None) -> DataFrame:
     """Publish a JSON corpus (one array per file, or JSON Lines) as stamped, enriched messages.
 
     Rows keep their stored order (``with_read_position``), are cut into send
     batches, stamped, given engagement totals and a viral score, and encoded as
-    one JSON payload each. ``sink`` receives the DataFrame of messages (default:
-    ``write_topic`` to Kafka, which needs ``servers`` and ``topic`` bound, e.g.
-    with ``functools.partial``). While it runs, progress is printed every
+    one JSON payload each. ``sink`` receives the DataFrame of messages; without one
+    they go to the Kafka ``topic`` on ``servers``. While it runs, progress is printed every
     ``report_every`` seconds from the tasks finished so far; totals are printed
     at the end. Returns the messages sent.
     """
     import threading
     import time
 
+    if sink is None:
+        if not (servers and topic):
+            raise ValueError("name the servers and the topic to publish to, or give a sink")
+        sink = partial(write_topic, servers=servers, topic=topic)
     corpus = with_read_position(read_posts(spark, path, json_array))
     msgs = prepare_messages(corpus, batch_size)
     tracker = spark.sparkContext.statusTracker()
