@@ -112,10 +112,12 @@ def _matches(hashes: np.ndarray, first: np.ndarray, classes: list[Items], pairs:
     end_of = np.repeat(first[1:], np.diff(first))
     for c in classes:
         slack = int(c.most * EDITS)
+        # A longer item may be allowed one edit more, and then keeps fewer pairs than a shorter one.
+        least_held = min(n - 1 - 2 * int(n * EDITS) for n in map(len, c.words))
         start = np.arange(len(hashes))
         held = known[np.minimum(start + c.most + slack, end_of)] - known[start]
         # Windows begin at a known pair, or after it was edited away: then the next start serves.
-        start = start[(held >= c.least - 1 - 2 * int(c.least * EDITS)) & (end_of - start >= c.least - slack)]
+        start = start[(held >= least_held) & (end_of - start >= c.least - slack)]
         if not len(start):
             continue
         reach = start[:, None] + np.arange(c.least)
