@@ -9,6 +9,9 @@ its exact edit distance.
 
 Only windows that hold enough of the benchmark's word pairs are embedded. Each edit
 breaks two pairs at most, so that leaves out no window that could match.
+
+Items of few words would resemble too much with an edit. They are searched for as they
+stand, with digits and symbols, which may be all that arithmetic items consist of.
 """
 
 from __future__ import annotations
@@ -18,15 +21,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashflow.llm.words import gram_hashes, letters_only, mixed, slices, split_words, word_hashes
+from hashflow.llm.words import Words, gram_hashes, letters_only, mixed, slices, span_hashes, split_words, text_bytes, word_hashes
 from hashflow.sources.tables import read_table
 
 #: Largest edit distance, as a share of an item's words.
 EDITS = 0.2
-#: Shorter items are no evidence of a leak.
+#: Shorter items are found only without edits.
 LEAST_WORDS = 8
 #: Sampled steps of a key, the share of steps expected to agree at the largest distance, and the recall wanted.
 SAMPLED, AGREE, RECALL = 3, 0.5, 0.99
@@ -35,6 +39,8 @@ WALKS = int(np.ceil(np.log(1 - RECALL) / np.log(1 - AGREE**SAMPLED)))
 WINDOWS = 4096
 #: Items searched for at once; a larger benchmark is taken in several passes over the documents.
 BLOCK_ITEMS = 20_000
+#: What is a word of its own in short items, with or without blanks around it: a number with points or commas, a symbol, a character of a script without blanks.
+APART = r"(\p{N}+(?:[.,]\p{N}+)+|[\p{P}\p{S}\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
 
 
 class Items(NamedTuple):
@@ -47,6 +53,14 @@ class Items(NamedTuple):
     keys: dict[int, list[int]]
 
 
+class ShortItems(NamedTuple):
+    """Items under LEAST_WORDS words: their ids by the hash of all their words. ``begins``
+    has, by a power of two, the hashes of so many first words and the lengths of these items."""
+
+    ids: dict[int, list]
+    begins: dict[int, tuple[np.ndarray, np.ndarray]]
+
+
 def walk_keys(windows: np.ndarray, length: int) -> np.ndarray:
     """A key per window (row of word hashes) and walk, from ``length`` words of each."""
     out = np.empty((len(windows), WALKS), np.uint64)
@@ -101,6 +115,55 @@ def length_classes(ids: list, texts: list[str | None]) -> tuple[list[Items], np.
     return classes, np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.uint64)
 
 
+def _original_words(texts: pa.Array) -> Words:
+    """The words in lower case with digits and symbols, cut as APART says."""
+    return split_words(pc.replace_substring_regex(texts.cast(pa.large_string()), pattern=APART, replacement=r" \1 "), fold=True)
+
+
+def short_items(ids: list, texts: list[str | None]) -> ShortItems:
+    """The items that ``length_classes`` leaves out, but for those without any word or symbol."""
+    column = pa.array(texts, pa.string())
+    words = _original_words(column)
+    hashes, first, length = word_hashes(words), words.first[:-1], np.diff(words.first)
+    short = np.flatnonzero((np.diff(split_words(letters_only(column)).first) < LEAST_WORDS) & (length > 0))
+    first, length = first[short], length[short]
+    own: dict[int, list] = {}
+    for at, key in zip(short.tolist(), span_hashes(hashes, first, first + length).tolist()):
+        own.setdefault(key, []).append(ids[at])
+    size = 1 << (np.frexp(length)[1].astype(np.int64) - 1)
+    begin = span_hashes(hashes, first, first + size)
+    return ShortItems(own, {n: (np.unique(begin[size == n]), np.unique(length[size == n])) for n in np.unique(size).tolist()})
+
+
+def _short_matches(texts: pa.Array, items: ShortItems) -> Iterator[tuple]:
+    """(row, item, 0, start, end) for each text and short item in it, at its first place."""
+    words = _original_words(texts)
+    hashes, end_of = word_hashes(words), np.repeat(words.first[1:], np.diff(words.first))
+    starts, ends = [], []
+    for size, (begin, lengths) in items.begins.items():
+        at = np.flatnonzero(np.isin(gram_hashes(hashes, size), begin))
+        starts.append(np.repeat(at, len(lengths)))
+        ends.append((at[:, None] + lengths).ravel())
+    start, end = np.concatenate(starts), np.concatenate(ends)
+    fits = end <= end_of[start]
+    start, end = start[fits], end[fits]
+    key = span_hashes(hashes, start, end)
+    held = np.isin(key, np.fromiter(items.ids, np.uint64, len(items.ids)))
+    if not held.any():
+        return
+    start, end, key = start[held], end[held], key[held]
+    row = np.searchsorted(words.first, start, side="right") - 1
+    once = np.unique(np.stack([row.astype(np.uint64), key]), axis=1, return_index=True)[1]
+    start, end, key, row = start[once], end[once], key[once], row[once]
+    # Cutting words apart only adds blanks, so the other characters tell the place among the words of letters.
+    letters = split_words(letters_only(texts))
+    cut, whole = np.cumsum(words.data != 32), np.cumsum(text_bytes(texts)[0] != 32)
+    low = np.searchsorted(whole[letters.end - 1], cut[words.start[start]]) - letters.first[row]
+    high = np.searchsorted(whole[letters.start], cut[words.end[end - 1] - 1], side="right") - letters.first[row]
+    for at, k, a, b in zip(row.tolist(), key.tolist(), low.tolist(), high.tolist()):
+        yield from ((at, item, 0, a, b) for item in items.ids[k])
+
+
 def _matches(hashes: np.ndarray, first: np.ndarray, classes: list[Items], pairs: np.ndarray) -> Iterator[tuple]:
     """(row, item, distance, start, end) for each document row and item found in it."""
     grams = gram_hashes(hashes, 2)
@@ -153,8 +216,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     """(doc_id, item_id, distance, start, end) of every benchmark item found in a document.
 
     Words are compared in lower case without digits and symbols; ``start`` and ``end``
-    count them. Null or short items (under LEAST_WORDS words) and null texts match
-    nothing; repeated rows are reported once each.
+    count them. Items with under LEAST_WORDS such words are found only without edits,
+    digits and symbols included; one without letters may lie between two words, and then
+    ``start`` equals ``end``. Null or empty items and null texts match nothing; repeated
+    rows are reported once each.
     """
     blocks = benchmark.count() // BLOCK_ITEMS + 1
     kinds = {c: docs.schema[doc_id].dataType if c == "doc_id" else benchmark.schema[item_id].dataType for c in ("doc_id", "item_id")}
@@ -163,19 +228,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     for block in range(blocks):
         items = (benchmark.where(F.pmod(F.xxhash64(item_id, item_text), F.lit(blocks)) == block)
                  .select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).distinct().collect())
-        classes, pairs = length_classes([r.id for r in items], [r.text for r in items])
+        ids, texts = [r.id for r in items], [r.text for r in items]
+        classes, pairs = length_classes(ids, texts)
 
-        def search(batches: Iterator[pa.RecordBatch], classes: list[Items] = classes, pairs: np.ndarray = pairs) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], classes: list[Items] = classes, pairs: np.ndarray = pairs,
+                   short: ShortItems = short_items(ids, texts)) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                hashes, counts = [], []
+                hashes, counts, rows, done = [], [], [], 0
                 for part in slices(batch, "text"):
+                    if short.ids:
+                        rows += [(done + row, *found) for row, *found in _short_matches(part.column(1), short)]
+                    done += part.num_rows
                     words = split_words(letters_only(part.column(1)))
                     hashes.append(word_hashes(words))
                     counts.append(np.diff(words.first))
-                if not classes or not hashes:
-                    continue
-                first = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
-                rows = list(_matches(np.concatenate(hashes), first, classes, pairs))
+                if classes and hashes:
+                    first = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+                    rows += _matches(np.concatenate(hashes), first, classes, pairs)
                 if rows:
                     row, item, distance, start, end = zip(*rows)
                     yield pa.RecordBatch.from_arrays(
