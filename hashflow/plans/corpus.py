@@ -6,6 +6,9 @@ repeated rows included. Rows with the same id are identical copies.
 
 from __future__ import annotations
 
+import threading
+import time
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +23,7 @@ from hashflow.operators.enrich import add_engagement, add_viral_score, assign_ba
 from hashflow.operators.quality import broken_rules, post_rule_checks
 from hashflow.plans.common import posts
 from hashflow.schema import POST_COLUMNS
-from hashflow.session import job_folder
+from hashflow.session import job_folder, stored
 from hashflow.sources.corpus import (
     corpus_files_summary,
     read_posts,
@@ -179,14 +182,55 @@ def prepare_messages(corpus: DataFrame, batch_size: int = 1000, start_us: int =
     return df.withColumn("value", encode_posts(fields))
 
 
-def publish_corpus_to_topic(spark: SparkSession, data_dir: str, batch_size: int = 1000) -> DataFrame:
-    """The messages a publishing run sends, in consecutive stamped batches.
+def send_messages(msgs: DataFrame, send: Callable[[DataFrame], DataFrame], batch_size: int, report_every: float = 5.0) -> DataFrame:
+    """Pass the messages to ``send``, which returns those it sent, and return these.
 
-    ``hashflow.sources.topic.write_topic`` sends the ``value`` column to Kafka.
+    While it runs, progress is printed every ``report_every`` seconds from the tasks
+    finished so far; totals are printed at the end.
     """
-    msgs = prepare_messages(_positioned(spark, data_dir), batch_size)
-    return msgs.select("seq", "id", "batch_no", "pos", "total_likes", "total_retweets", "viral_score",
-                       "streaming_timestamp", "batch_id")
+    tracker = msgs.sparkSession.sparkContext.statusTracker()
+    done = threading.Event()
+
+    def report() -> None:
+        while not done.wait(report_every):
+            stages = [tracker.getStageInfo(i) for i in tracker.getActiveStageIds()]
+            finished = sum(st.numCompletedTasks for st in stages if st)
+            total = sum(st.numTasks for st in stages if st)
+            print(f"PROGRESS {time.strftime('%Y-%m-%d %H:%M:%S')}: {finished}/{total} tasks of the send finished")
+
+    started = time.monotonic()
+    watcher = threading.Thread(target=report, daemon=True)
+    watcher.start()
+    try:
+        sent = send(msgs)
+    finally:
+        done.set()
+        watcher.join()
+    seconds = time.monotonic() - started
+    count = sent.count()
+    rate = count / seconds if seconds > 0 else 0.0
+    print(f"sent {count} messages in {seconds:.2f} s ({rate:.2f} per second), batch size {batch_size}")
+    return sent
+
+
+def publish_corpus_to_topic(spark: SparkSession, data_dir: str, batch_size: int = 1000, report_every: float = 5.0,
+                            servers: str | None = None, topic: str | None = None) -> DataFrame:
+    """Publish the corpus in consecutive stamped batches and return the fields of the messages written.
+
+    The messages are written to Parquet files in the job folder and, if ``servers`` and
+    ``topic`` are given, sent from there to Kafka.
+    """
+    if bool(servers) != bool(topic):
+        raise ValueError("name both the servers and the topic, or neither")
+
+    def send(msgs: DataFrame) -> DataFrame:
+        written = stored(msgs.select("seq", "id", "batch_no", "pos", "total_likes", "total_retweets", "viral_score",
+                                     "streaming_timestamp", "batch_id", "value"), "messages")
+        if servers:
+            write_topic(written, servers, topic)
+        return written
+
+    return send_messages(prepare_messages(_positioned(spark, data_dir), batch_size), send, batch_size, report_every).drop("value")
 
 
 def publish_corpus(spark: SparkSession, path: str, sink=None, json_array: bool = False, batch_size: int = 1000,
@@ -200,35 +244,14 @@ def publish_corpus(spark: SparkSession, path: str, sink=None, json_array: bool =
     ``report_every`` seconds from the tasks finished so far; totals are printed
     at the end. Returns the messages sent.
     """
-    import threading
-    import time
-
     if sink is None:
         if not (servers and topic):
             raise ValueError("name the servers and the topic to publish to, or give a sink")
         sink = partial(write_topic, servers=servers, topic=topic)
-    corpus = with_read_position(read_posts(spark, path, json_array))
-    msgs = prepare_messages(corpus, batch_size)
-    tracker = spark.sparkContext.statusTracker()
-    done = threading.Event()
-
-    def report() -> None:
-        while not done.wait(report_every):
-            stages = [tracker.getStageInfo(i) for i in tracker.getActiveStageIds()]
-            finished = sum(st.numCompletedTasks for st in stages if st)
-            total = sum(st.numTasks for st in stages if st)
-            print(f"PROGRESS {time.strftime('%Y-%m-%d %H:%M:%S')}: {finished}/{total} tasks of the send finished")
 
-    started = time.monotonic()
-    watcher = threading.Thread(target=report, daemon=True)
-    watcher.start()
-    try:
+    def send(msgs: DataFrame) -> DataFrame:
         sink(msgs.select("value", "seq"))
-    finally:
-        done.set()
-        watcher.join()
-    seconds = time.monotonic() - started
-    sent = msgs.count()
-    rate = sent / seconds if seconds > 0 else 0.0
-    print(f"sent {sent} messages in {seconds:.2f} s ({rate:.2f} per second), batch size {batch_size}")
-    return msgs
+        return msgs
+
+    corpus = with_read_position(read_posts(spark, path, json_array))
+    return send_messages(prepare_messages(corpus, batch_size), send, batch_size, report_every)

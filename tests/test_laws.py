@@ -164,6 +164,22 @@ def test_read_positions_follow_file_and_line_order(spark, odd):
         assert [got[i + 1] for i in range(len(expected))] == expected
 
 
+def test_publishing_job_writes_its_messages_and_reports(spark, sf001, capsys):
+    import json
+    from pathlib import Path
+
+    from hashflow.plans.corpus import publish_corpus_to_topic
+    rows = {r.seq: r for r in publish_corpus_to_topic(spark, sf001, report_every=0.05).collect()}
+    said = capsys.readouterr().out
+    assert f"sent {len(rows)} messages" in said and "PROGRESS" in said
+    folders = Path(spark.conf.get("spark.checkpoint.dir"), "hashflow").glob("messages-*")
+    written = spark.read.parquet(str(max(folders, key=lambda f: f.stat().st_mtime))).select("seq", "value").collect()
+    assert len(written) == len(rows) == len(brute.corpus(sf001))
+    for r in written:
+        msg = json.loads(bytes(r.value).decode("utf-8"))
+        assert all(msg[k] == rows[r.seq][k] for k in ("id", "total_likes", "total_retweets", "batch_id"))
+
+
 def test_publish_sends_every_row_in_order(spark, odd):
     import json
     import tempfile
