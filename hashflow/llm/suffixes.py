@@ -1,4 +1,4 @@
-"""Passages that recur, found with a sparse suffix array.
+"""Passages that recur, found from a sparse choice of suffixes.
 
 A suffix of a document starts at a word and runs to the document's end. Sorting all
 suffixes brings equal passages next to each other, but there are as many suffixes as
@@ -6,10 +6,11 @@ words. Here only those are retained that start at a minimiser: of every few neig
 starts, the one whose next words have the least hash. The text alone decides which, so
 two copies of a passage retain the same suffixes of it.
 
-1. *Sort and compare.* The retained suffixes are sorted by the words that every repeat must
-   share with them, and compared with their neighbours.
-2. *Extend.* Around each suffix that has an equal neighbour, the match is extended to the
-   left and right, as far as runs of the least length recur.
+1. *Sort and compare.* The retained suffixes are sorted by a hash of the words that every
+   repeat must share with them, and compared with their neighbours. This order brings equal
+   suffixes together; it is not that of the words.
+2. *Extend.* Around each suffix that has an equal neighbour, all runs of the least length are
+   counted by their hashes. The match reaches to the left and right as far as they recur.
 """
 
 from __future__ import annotations
