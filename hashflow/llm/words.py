@@ -124,3 +124,27 @@ def slices(batch: pa.RecordBatch | pa.Table, text: str, most: int = SLICE_BYTES)
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
         yield batch.slice(at, to - at)
         at = to
+
+
+def blocks(column: pa.Array | pa.ChunkedArray, classes: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.LargeStringArray]]:
+    """Runs of texts of about ``most`` bytes, each with the number of its first text.
+
+    ``classes`` maps every byte to the one that stands for it; those between words map to a
+    blank. A longer text is cut at blanks, so that the next block goes on with the same text.
+    """
+    data, offsets = text_bytes(column)
+    at, n = 0, len(offsets) - 1
+    while at < n:
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
+        start, end = offsets[at], offsets[to]
+        while end - start > most:  # one text
+            near = classes[data[start + most: end]] == 32
+            cut = start + most + (int(near.argmax()) if near.any() else len(near))
+            yield at, _texts(classes[data[start:cut]], np.array([0, cut - start]))
+            start = cut
+        yield at, _texts(classes[data[start:end]], np.maximum(offsets[at: to + 1] - start, 0))
+        at = to
+
+
+def _texts(data: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
