@@ -64,12 +64,10 @@ def word_checksums(words: Words) -> np.ndarray:
 
 
 def _followed(sums: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-    parts = PREFIX_PART[length]
-    rows = np.arange(len(sums)) if isinstance(length, np.ndarray) else None
+    """What texts with checksums ``sums`` add to that of the text followed by ``length`` more bytes."""
     out = np.zeros(len(sums), np.uint32)
     for k in range(4):
-        byte = (sums >> np.uint32(8 * k)) & np.uint32(255)
-        out ^= PREFIX_PART[length, k, byte] if rows is not None else parts[k, byte]
+        out ^= PREFIX_PART[length, k, (sums >> np.uint32(8 * k)) & np.uint32(255)]
     return out
 
 
