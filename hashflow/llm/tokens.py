@@ -14,7 +14,6 @@ whole text.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hashflow.llm.wavelet import WaveletMatrix
-from hashflow.llm.words import slices, text_bytes
+from hashflow.llm.words import release_memory, slices, text_bytes
 from hashflow.session import job_folder
 from hashflow.sources.tables import read_table
 
@@ -37,8 +36,9 @@ ENCODED_BYTES = 4 << 20
 KNOWN_PIECES = 500_000
 #: Pieces joined to one text for the tokenizer; its results take far more memory than the ids.
 JOINED_PIECES = 1_000
-#: A blank and a character that is never white space: the tokenizer splits before them.
-WORD_START = re.compile("[ ][!-~\u00c0-\u07ff]")
+#: First bytes of characters that are never white space: printable ASCII, and U+00C0 to U+07FF. The
+#: tokenizer splits before a blank that one of them follows.
+WORD_START = np.array([32 < b < 127 or 0xC3 <= b < 0xE0 for b in range(256)])
 #: Between an ASCII letter and one of these marks the tokenizer splits too.
 LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 STOP = np.isin(np.arange(256), list(b".,;:!?"))
@@ -62,21 +62,24 @@ class PieceEncoder:
         self.rows: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces and remember their ids.
+    def _learn(self, pieces: list[str], size: np.ndarray, joined: np.ndarray) -> np.ndarray:
+        """Encode new pieces of ``size`` bytes, remember their ids and return their numbers.
 
-        Pieces that begin with a blank and a word are joined, since the tokenizer splits between
-        them again; the sizes of the tokens tell where each one ends.
+        Pieces that begin with a blank and a word (``joined``) are joined, since the tokenizer splits
+        between them again; the sizes of the tokens tell where each one ends.
         """
-        joined = [p for p in pieces if WORD_START.match(p)]
-        alone = [p for p in pieces if not WORD_START.match(p)]
-        texts = alone + ["".join(joined[at: at + JOINED_PIECES]) for at in range(0, len(joined), JOINED_PIECES)]
-        ids = np.concatenate([np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts])
-        size = np.fromiter((len(p.encode()) for p in alone + joined), np.int64, len(pieces))
-        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(size)) + 1
-        self.rows.update(zip(alone + joined, range(len(self.rows), len(self.rows) + len(pieces))))
+        order = np.concatenate([np.flatnonzero(~joined), np.flatnonzero(joined)])
+        pieces, alone = [pieces[i] for i in order], len(order) - int(joined.sum())
+        texts = pieces[:alone] + ["".join(pieces[at: at + JOINED_PIECES]) for at in range(alone, len(pieces), JOINED_PIECES)]
+        # One text at a time: results take much memory until only the ids are left.
+        ids = np.concatenate([np.array(self.tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, np.uint32) for t in texts])
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(size[order])) + 1
+        number = np.empty(len(order), np.int64)
+        number[order] = np.arange(len(self.rows), len(self.rows) + len(order))
+        self.rows.update(zip(pieces, range(len(self.rows), len(self.rows) + len(order))))
         self.ends = np.concatenate([self.ends, ends + self.ends[-1]])
         self.ids = np.concatenate([self.ids, ids])
+        return number
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a text column and the number of ids of each row; null counts as empty."""
@@ -84,10 +87,8 @@ class PieceEncoder:
         cut = np.zeros(len(data) + 1, bool)
         cut[offsets] = True
         after = data[1:]
-        # As WORD_START: printable ASCII, or the first byte of a character from U+00C0 to U+07FF.
-        starts_word = ((after > 32) & (after < 127)) | ((after >= 0xC3) & (after < 0xE0))
         cut[1: len(data)] |= LETTER[data[:-1]] & STOP[after]
-        cut[: len(after)] |= (data[:-1] == 32) & starts_word
+        cut[: len(after)] |= (data[:-1] == 32) & WORD_START[after]
         at = np.flatnonzero(cut)
         if len(at) < 2:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
@@ -96,9 +97,15 @@ class PieceEncoder:
         different = coded.dictionary.to_pylist()
         if len(self.rows) + len(different) > KNOWN_PIECES:
             self._forget()
-        if new := [p for p in different if p not in self.rows]:
-            self._learn(new)
-        row = np.fromiter((self.rows[p] for p in different), np.int64, len(different))[coded.indices.to_numpy()]
+        known = self.rows.get
+        number = np.fromiter((known(p, -1) for p in different), np.int64, len(different))
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            held, bounds = text_bytes(coded.dictionary)
+            size, start = np.diff(bounds)[new], bounds[new]
+            joined = (size > 1) & (held[start] == 32) & WORD_START[held[np.minimum(start + 1, len(held) - 1)]]
+            number[new] = self._learn([different[i] for i in new], size, joined)
+        row = number[coded.indices.to_numpy()]
         length = self.ends[row + 1] - self.ends[row]
         end = np.cumsum(length)
         place = np.arange(end[-1]) + np.repeat(self.ends[row] - (end - length), length)
@@ -129,6 +136,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_json: str, end_id:
     bits = max(1, (max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1) - 1).bit_length())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder = PieceEncoder(tokenizer_json)
         number, held, doc_ids, lengths, ids = 0, 0, [], [], []
         for batch in batches:
@@ -147,6 +155,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_json: str, end_id:
                     number, held, doc_ids, lengths, ids = number + 1, 0, [], [], []
         if held:
             yield _block(number, doc_ids, lengths, ids, bits)
+        del encoder, doc_ids, lengths, ids
+        release_memory()
 
     ordered = (docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))

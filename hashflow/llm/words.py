@@ -6,6 +6,7 @@ functions work on whole NumPy arrays; no Python loop runs over words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -148,3 +149,13 @@ def blocks(column: pa.Array | pa.ChunkedArray, classes: np.ndarray, most: int =
 
 def _texts(data: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
+
+
+def release_memory() -> None:
+    """Give memory that this Python worker no longer uses back to the system.
+
+    Workers serve one stage after another; what they keep for reuse counts against the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU C library has it
+        trim(0)
