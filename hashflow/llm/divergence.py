@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hashflow.llm.words import LETTERS, blocks, slices, split_words
+from hashflow.llm.words import LETTERS, blocks, release_memory, slices, split_words
 from hashflow.session import stored
 from hashflow.sources.tables import read_table
 
@@ -32,18 +32,18 @@ TOP_TERMS = 200
 #: Shares are stated in parts of this.
 UNIT = 1_000_000_000
 #: Bytes of the first prefixes; each level doubles them. A term ends with a zero byte, which no term holds.
-FIRST_BYTES = 4
+FIRST_BYTES = 8
 #: Bytes of text whose terms are counted together.
 COUNTED_BYTES = 8 << 20
 #: Shares, of a term in a source, that one task compares.
 CELLS = 1 << 20
-TERM_SCHEMA = "lang string, source string, term binary, shared int, docs long, n long"
+TERM_SCHEMA = "lang string, term binary, docs array<long>, uses array<struct<source: string, n: long>>"
 
 
 def _document_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Each text's distinct terms as (text, place in the sorted list, occurrences), and that list."""
     parts = []
-    for first, some in blocks(texts, LETTERS):
+    for first, some in blocks(texts, LETTERS, COUNTED_BYTES):
         words = split_words(some)
         coded = words.texts().dictionary_encode()
         key = (first + np.repeat(np.arange(len(some)), np.diff(words.first))) * (len(coded.dictionary) + 1) + coded.indices.to_numpy()
@@ -81,44 +81,59 @@ def _shared_levels(row: np.ndarray, place: np.ndarray, terms: pa.Array) -> np.nd
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """Terms by language, source and shared levels, with their documents and occurrences, summed in part.
+    """The terms of each language, summed over some thousand documents at a time.
 
-    ``docs`` has lang, source and text, none null.
+    ``docs`` has lang, source and text, none null. ``docs[k]`` of the result says in how many
+    documents the term is the first with its prefix of the k-th length (longer ones: the last
+    entry); ``uses`` says how often each source holds the term.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", COUNTED_BYTES):
                 row, place, n, terms = _document_terms(part.column(2))
-                if not len(row):
-                    continue
-                shared = _shared_levels(row, place, terms)
-                lang, source = (part.column(i).dictionary_encode() for i in (0, 1))
-                group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-                levels = int(shared.max()) + 1
-                key, at = np.unique((group[row] * len(terms) + place) * levels + shared, return_inverse=True)
-                where = key // levels // len(terms)
-                yield pa.RecordBatch.from_arrays([
-                    lang.dictionary.take(pa.array(where // len(source.dictionary))),
-                    source.dictionary.take(pa.array(where % len(source.dictionary))),
-                    terms.take(pa.array(key // levels % len(terms))).cast(pa.binary()), pa.array(key % levels, pa.int32()),
-                    pa.array(np.bincount(at)), pa.array(np.bincount(at, weights=n).astype(np.int64))],
-                    names=["lang", "source", "term", "shared", "docs", "n"])
+                if len(row):
+                    yield _summed(part, row, place, n, terms)
+        release_memory()
 
     return docs.select("lang", "source", "text").mapInArrow(count, TERM_SCHEMA)
 
 
+def _summed(part: pa.RecordBatch, row: np.ndarray, place: np.ndarray, n: np.ndarray, terms: pa.Array) -> pa.RecordBatch:
+    shared = _shared_levels(row, place, terms)
+    levels = int(shared.max()) + 1
+    lang, source = (part.column(i).dictionary_encode() for i in (0, 1))
+    key = lang.indices.to_numpy().astype(np.int64)[row] * len(terms) + place
+    use, at = np.unique(key * len(source.dictionary) + source.indices.to_numpy()[row], return_inverse=True)
+    key, use = np.divmod(use, len(source.dictionary))
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    group = np.repeat(np.arange(len(first)), np.diff(np.concatenate([first, [len(key)]])))
+    docs = np.bincount(group[at] * levels + shared, minlength=len(first) * levels).reshape(-1, levels).cumsum(axis=1)
+    uses = pa.StructArray.from_arrays([source.dictionary.take(pa.array(use)), pa.array(np.bincount(at, weights=n).astype(np.int64))],
+                                      names=["source", "n"])
+    return pa.RecordBatch.from_arrays([
+        lang.dictionary.take(pa.array(key[first] // len(terms))), terms.take(pa.array(key[first] % len(terms))).cast(pa.binary()),
+        pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1) * levels, pa.int32()), pa.array(docs.ravel())),
+        pa.ListArray.from_arrays(pa.array(np.append(first, len(key)), pa.int32()), uses)], names=["lang", "term", "docs", "uses"])
+
+
 def frequent_terms(counts: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """The rows of :func:`term_counts` whose term occurs in enough documents of its language."""
-    alive, length, level, whole = stored(counts, "term-counts"), FIRST_BYTES, 0, []
-    while level == 0 or not alive.isEmpty():
-        rows = alive.withColumn("prefix", F.substring(F.concat("term", F.lit(b"\0")), 1, length))
-        kept = (rows.groupBy("lang", "prefix").agg(F.sum(F.when(F.col("shared") <= level, F.col("docs"))).alias("docs"))
-                .where(F.col("docs") >= least_documents).select("lang", "prefix"))
-        rows = stored(rows.join(stored(kept, "kept-prefixes"), ["lang", "prefix"], "left_semi").drop("prefix"), "kept-terms")
-        ended = F.octet_length("term") < length
-        whole.append(rows.where(ended))
-        alive, length, level = rows.where(~ended), length * 2, level + 1
+    """(lang, term) of all terms in :func:`term_counts` that enough documents of the language hold."""
+
+    def prefix(length: int) -> Column:
+        return F.substring(F.concat("term", F.lit(b"\0")), 1, length).alias("prefix")
+
+    length, level, whole, before = FIRST_BYTES, 0, [], None
+    while before is None or not before.isEmpty():
+        rows = counts.select("lang", "term", F.element_at("docs", F.least(F.size("docs"), F.lit(level + 1))).alias("docs"))
+        if before is not None:  # goes on only below the prefixes that were kept
+            rows = (rows.where(F.octet_length("term") >= length // 2).withColumn("prefix", prefix(length // 2))
+                    .join(before, ["lang", "prefix"], "left_semi"))
+        kept = stored(rows.groupBy("lang", prefix(length)).agg(F.sum("docs").alias("docs"))
+                      .where(F.col("docs") >= least_documents).select("lang", "prefix"), "kept-prefixes")
+        ended = F.substring("prefix", F.octet_length("prefix"), F.lit(1)) == F.lit(b"\0")
+        whole.append(kept.where(ended).select("lang", F.substring("prefix", F.lit(1), F.octet_length("prefix") - 1).alias("term")))
+        before, length, level = kept.where(~ended), length * 2, level + 1
     return reduce(DataFrame.unionByName, whole)
 
 
@@ -156,8 +171,9 @@ def source_divergence(docs: DataFrame, lang: str = "lang", source: str = "source
     are not read. An empty table gives no rows.
     """
     rows = docs.select(*(F.coalesce(docs[c], F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))))
-    used = stored(frequent_terms(term_counts(rows), least_documents).groupBy("lang", "source", "term")
-                  .agg(F.sum("n").alias("count")), "source-terms")
+    counts = stored(term_counts(rows), "term-counts")
+    used = stored(counts.join(frequent_terms(counts, least_documents), ["lang", "term"], "left_semi")
+                  .select("lang", "term", F.inline("uses")).groupBy("lang", "source", "term").agg(F.sum("n").alias("count")), "source-terms")
     by_term = stored(used.groupBy("lang", "term").agg(F.sum("count").alias("all")), "language-terms")
     langs = by_term.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all").alias("lang_total"))
     totals = used.groupBy("lang", "source").agg(F.sum("count").alias("total"))
