@@ -18,10 +18,12 @@ from hashflow.functions.ids import digits_to_seq, post_id
 from hashflow.functions.text import first_sentence, hash_tokens, tag_labels
 from hashflow.functions.time import display_time, iso_time, parse_iso_time
 from hashflow.operators.counts import usage_summary
-from hashflow.operators.decode import explode_tags
+from hashflow.operators.decode import explode_tags, parse_fields
 from hashflow.operators.enrich import add_engagement, add_viral_score, assign_batches, stamp_ingest
 from hashflow.operators.quality import broken_rules, post_rule_checks
-from hashflow.plans.common import posts
+from hashflow.operators.ranking import sorted_positions
+from hashflow.operators.sending import ResumableSend
+from hashflow.plans.common import messages, posts
 from hashflow.schema import POST_COLUMNS
 from hashflow.session import job_folder, stored
 from hashflow.sources.corpus import (
@@ -38,6 +40,8 @@ from hashflow.sources.topic import encode_posts, write_topic
 # Send schedule used when publishing: batch b is stamped at this UTC time plus 2 s per batch.
 PUBLISH_START_US = 1_706_745_600 * 1_000_000  # 2024-02-01T00:00:00Z
 PUBLISH_EVERY_SECONDS = 2.0
+# The same for posts that an interrupted run left over.
+RESUME_START_US = 1_773_489_600 * 1_000_000  # 2026-03-14T12:00:00Z
 
 
 def _distinct_posts(spark, data_dir, *cols):
@@ -255,3 +259,26 @@ def publish_corpus(spark: SparkSession, path: str, sink=None, json_array: bool =
 
     corpus = with_read_position(read_posts(spark, path, json_array))
     return send_messages(prepare_messages(corpus, batch_size), send, batch_size, report_every)
+
+
+def finish_interrupted_publish(spark: SparkSession, data_dir: str, batch_size: int = 1000, folder: str | None = None,
+                               sink: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Send the corpus posts that never reached the topic, and return the messages sent.
+
+    Posts are numbered by the length of their id, then the id; batches, stamps and engagement
+    follow from that number. ``sink`` receives the messages part by part, such as
+    ``partial(write_topic, servers=..., topic=...)``; without one they are added to Parquet files
+    in ``folder``. A run that stops is taken up again by calling this with the same ``folder``.
+    """
+    folder = folder or job_folder(spark, "finish-publish")
+    delivered = parse_fields(messages(spark, data_dir), ["id"]).where("id is not null").distinct()
+    left = posts(spark, data_dir).select("id").distinct().join(delivered, "id", "left_anti")
+    numbered = sorted_positions(left, [F.length("id"), F.col("id")]).select("id", (F.col("_pos") + 1).alias("seq"))
+    corpus = posts(spark, data_dir).select(*POST_COLUMNS).join(numbered, "id").dropDuplicates(["seq"])
+    msgs = prepare_messages(corpus, batch_size, RESUME_START_US).withColumn("value", F.col("value").cast("string"))
+
+    def to_files(part: DataFrame) -> None:
+        part.select("value").write.mode("append").parquet(f"{folder}/sent")
+
+    columns = ["seq", "id", "batch_no", "pos", "total_likes", "total_retweets", "viral_score", "streaming_timestamp", "batch_id", "value"]
+    return send_messages(msgs.select(*columns), lambda m: ResumableSend(spark, folder).run(m, sink or to_files), batch_size)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hashflow.functions.ids import batch_position
-from hashflow.functions.time import next_tick, tick_floor
+from hashflow.functions.time import MICROS, next_tick, tick_floor
 from hashflow.operators.decode import RECORD_KEY, decode_posts, distinct_records, parse_fields
 from hashflow.operators.quality import broken_rules, is_json_object, post_rule_checks, quarantine
 from hashflow.operators.ranking import rank_by_count, top_n
-from hashflow.operators.records import dedupe_records, late_records
+from hashflow.operators.records import dedupe_records, late_records, prior_max
 from hashflow.operators.records import partition_summary as summarize_partitions
+from hashflow.operators.sessions import sessions
 from hashflow.plans.common import messages, table
 from hashflow.schema import TOPIC_POST_COLUMNS
 from hashflow.session import job_folder, materialize
@@ -167,3 +168,31 @@ def consumer_catchup_eta(spark: SparkSession, data_dir: str) -> DataFrame:
     lag = consumer_lag_report(spark, data_dir).join(rates, ["group_id", "partition"], "left")
     eta = F.when((F.col("rate") > 0) & F.col("lag").isNotNull(), F.col("lag") / F.col("rate"))
     return lag.select("group_id", "partition", "lag", "rate", eta.alias("eta_seconds"))
+
+
+def account_posting_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 300) -> DataFrame:
+    """Each account's posting on the topic, split where it was silent for over ``gap_seconds``.
+
+    People pause; an account whose session spans hours with thousands of posts is a program.
+    """
+    recs = distinct_records(messages(spark, data_dir), ["username", "id"], ["timestamp"]).where("username is not null")
+    return sessions(recs, "username", "id", gap_seconds).withColumnRenamed("items", "posts")
+
+
+def consumer_lag_history(spark: SparkSession, data_dir: str, block_seconds: int = 300) -> DataFrame:
+    """How many records each consumer group was behind at the moment of every commit.
+
+    Commits and records form one timeline per topic partition; a commit looks up the greatest
+    offset before it. Timelines are cut into blocks of time, so that no task holds a whole partition.
+    """
+    log = F.struct("topic", "partition").alias("log")
+    # Records go before commits of the same microsecond.
+    commits = table(spark, data_dir, "group_offsets").distinct().select(
+        log, (F.unix_micros("committed_at") * 2 + 1).alias("at"), F.lit(None).cast("bigint").alias("offset"),
+        "group_id", "committed_at", "committed_offset")
+    records = messages(spark, data_dir).select(log, (F.unix_micros("timestamp") * 2).alias("at"), "offset")
+    line = prior_max(commits.unionByName(records, allowMissingColumns=True), "log", "at", "offset", block_seconds * 2 * MICROS)
+    end = F.coalesce(F.col("_prior") + 1, F.lit(0).cast("bigint"))
+    return line.where("group_id is not null").select(
+        "group_id", "log.topic", "log.partition", "committed_at", "committed_offset", end.alias("end_offset"),
+        (end - F.col("committed_offset")).alias("lag"))

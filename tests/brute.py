@@ -887,3 +887,80 @@ def consumer_catchup_eta(d):
         eta = lag / rate if rate is not None and rate > 0 and lag is not None else None
         out.append((g, p, lag, rate, eta))
     return out
+
+
+def leaderboard_truth_check(d):
+    ids = {r["id"] for r in corpus(d)}
+    c, t = collections.Counter(), collections.Counter()
+    for r in corpus(d):
+        c.update((r["id"], tag) for tag in r["hashtags"] or [])
+    for r in records(d):
+        obj = parse(r["value"])
+        pid = scalar_text(obj.get("id")) if isinstance(obj, dict) else None
+        t.update((pid, tag) for tag in tags_of(obj) or [])
+    out = collections.defaultdict(lambda: [0] * 5)
+    for pid, tag in set(c) | set(t):
+        n, m = c[pid, tag], t[pid, tag]
+        own = pid in ids
+        for i, v in enumerate([n, m, max(n - m, 0) * own, max(m - n, 0) * own, m * (not own)]):
+            out[tag][i] += v
+    return [(tag, *v) for tag, v in out.items()]
+
+
+def leaderboard_intervals(d):
+    inc = collections.defaultdict(collections.Counter)
+    for r, _, _, tag in occurrences(d):
+        inc[tag][next_tick(r["timestamp"])] += 1
+    out = []
+    for tag, n in inc.items():
+        ticks = sorted(n)
+        out += [(tag, a, b, sum(n[x] for x in ticks[: i + 1])) for i, (a, b) in enumerate(zip(ticks, ticks[1:] + [None]))]
+    return out
+
+
+def account_posting_sessions(d, gap=dt.timedelta(minutes=5)):
+    by = collections.defaultdict(list)
+    for r in records(d):
+        obj = parse(r["value"])
+        name = scalar_text(obj.get("username")) if isinstance(obj, dict) else None
+        if name is not None:
+            by[name].append((r["timestamp"], scalar_text(obj.get("id"))))
+    out = []
+    for name, posts in by.items():
+        posts.sort(key=lambda x: x[0])
+        start = 0
+        for i in range(1, len(posts) + 1):
+            if i == len(posts) or posts[i][0] - posts[i - 1][0] > gap:
+                part = posts[start:i]
+                out.append((name, part[0][0], part[-1][0], len(part), len({p for _, p in part if p is not None})))
+                start = i
+    return out
+
+
+def consumer_lag_history(d):
+    log = collections.defaultdict(list)
+    for r in rows(d, "post_messages"):
+        log[r["topic"], r["partition"]].append((naive(r["timestamp"]), r["offset"]))
+    out = set()
+    for r in rows(d, "group_offsets"):
+        at = naive(r["committed_at"])
+        end = 1 + max((o for t, o in log[r["topic"], r["partition"]] if t <= at), default=-1)
+        out.add((r["group_id"], r["topic"], r["partition"], at, r["committed_offset"], end, end - r["committed_offset"]))
+    return list(out)
+
+
+def finish_interrupted_publish(d, size=1000):
+    """All columns but ``value``, and the object that ``value`` holds."""
+    left = {r[0] for r in undelivered_posts(d)}
+    todo = sorted({r["id"]: r for r in corpus(d) if r["id"] in left}.values(), key=lambda r: (len(r["id"]), r["id"]))
+    out = []
+    for i, r in enumerate(todo):
+        batch, pos = divmod(i, size)
+        at = dt.datetime(2026, 3, 14, 12) + dt.timedelta(seconds=2 * batch)
+        likes, retweets = r["likes"] + pos % 100, r["retweets"] + pos % 50
+        fields = {"total_likes": likes, "total_retweets": retweets, "viral_score": (likes + retweets) / 1000,
+                  "streaming_timestamp": at.strftime("%Y-%m-%dT%H:%M:%S.%f"),
+                  "batch_id": f"{int(at.replace(tzinfo=UTC).timestamp())}.000000-{pos}"}
+        post = {k: r[k] for k in ("id", "text", "username", "created_at", "hashtags", "likes", "retweets")}
+        out.append(((i + 1, r["id"], batch, pos, *fields.values()), post | fields))
+    return out
