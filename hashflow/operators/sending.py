@@ -45,7 +45,7 @@ class ResumableSend:
             part = F.floor(F.col(batch) * self.parts / F.lit((batches or 0) + 1)).cast("int")
             messages.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(place)
             self._note("stored", 0)
-        stored = self.spark.read.schema(T.StructType(messages.schema.fields).add("part", "int")).parquet(place)
+        stored = self.spark.read.schema(T.StructType([*messages.schema.fields, T.StructField("part", T.IntegerType())])).parquet(place)
         for part in range(self.parts):
             if ("sent", part) not in done:
                 send(stored.where(F.col("part") == part).drop("part"))
