@@ -16,6 +16,7 @@ stand, with digits and symbols, which may be all that arithmetic items consist o
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -164,6 +165,36 @@ def _short_matches(texts: pa.Array, items: ShortItems) -> Iterator[tuple]:
         yield from ((at, item, 0, a, b) for item in items.ids[k])
 
 
+def _compare(hashes: np.ndarray, first: np.ndarray, end_of: np.ndarray, start: np.ndarray, c: Items, slack: int,
+             best: dict[tuple[int, int], tuple[int, int, int]], tried: set) -> None:
+    """Look the windows at ``start`` up and note in ``best`` each (row, item) with its nearest match so far."""
+    reach = start[:, None] + np.arange(c.least)
+    windows = np.where(reach < end_of[start][:, None], hashes[np.minimum(reach, len(hashes) - 1)], np.uint64(0))
+    rows = np.searchsorted(first, start, side="right") - 1
+    keys = walk_keys(windows, c.least)
+    shared = np.isin(keys, np.fromiter(c.keys, np.uint64, len(c.keys)))
+    for place in np.flatnonzero(shared.any(1)).tolist():
+        at, row = int(start[place]), int(rows[place])
+        for item in {i for key in keys[place][shared[place]].tolist() for i in c.keys[key]}:
+            if best.get((row, item), (1,))[0] == 0:
+                continue
+            # Starts within the slack search the same stretch: one comparison serves them.
+            if (row, item, at // (slack + 1)) in tried:
+                continue
+            tried.add((row, item, at // (slack + 1)))
+            words = c.words[item]
+            edits = int(len(words) * EDITS)
+            low = max(int(first[row]), at - slack - edits)
+            stretch = hashes[low: min(int(first[row + 1]), at + slack + len(words) + edits)]
+            # Each word that the stretch lacks costs an edit.
+            if np.isin(words, stretch, invert=True).sum() > edits:
+                continue
+            distance, end = edit_distance(words, stretch)
+            if distance <= edits and distance < best.get((row, item), (edits + 1,))[0]:
+                stop = low + end - int(first[row])
+                best[row, item] = distance, max(0, stop - len(words)), stop
+
+
 def _matches(hashes: np.ndarray, first: np.ndarray, classes: list[Items], pairs: np.ndarray) -> Iterator[tuple]:
     """(row, item, distance, start, end) for each document row and item found in it."""
     grams = gram_hashes(hashes, 2)
@@ -183,31 +214,15 @@ def _matches(hashes: np.ndarray, first: np.ndarray, classes: list[Items], pairs:
         start = start[(held >= least_held) & (end_of - start >= c.least - slack)]
         if not len(start):
             continue
-        reach = start[:, None] + np.arange(c.least)
-        windows = np.where(reach < end_of[start][:, None], hashes[np.minimum(reach, len(hashes) - 1)], np.uint64(0))
-        rows = np.searchsorted(first, start, side="right") - 1
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         tried = set()
-        keys = walk_keys(windows, c.least)
-        shared = np.isin(keys, np.fromiter(c.keys, np.uint64, len(c.keys)))
-        for place in np.flatnonzero(shared.any(1)).tolist():
-            at, row = int(start[place]), int(rows[place])
-            for item in {i for key in keys[place][shared[place]].tolist() for i in c.keys[key]}:
-                # Starts within the slack search the same stretch: one comparison serves them.
-                if (row, item, at // (slack + 1)) in tried:
-                    continue
-                tried.add((row, item, at // (slack + 1)))
-                words = c.words[item]
-                edits = int(len(words) * EDITS)
-                low = max(int(first[row]), at - slack - edits)
-                stretch = hashes[low: min(int(first[row + 1]), at + slack + len(words) + edits)]
-                # Each word that the stretch lacks costs an edit.
-                if np.isin(words, stretch, invert=True).sum() > edits:
-                    continue
-                distance, end = edit_distance(words, stretch)
-                if distance <= edits and distance < best.get((row, item), (edits + 1,))[0]:
-                    stop = low + end - int(first[row])
-                    best[row, item] = distance, max(0, stop - len(words)), stop
+        while len(start):
+            _compare(hashes, first, end_of, start[:WINDOWS], c, slack, best, tried)
+            start = start[WINDOWS:]
+            # A text that holds every item of the class word for word has nothing more to give.
+            exact = Counter(row for (row, _), found in best.items() if found[0] == 0)
+            if full := [first[row + 1] for row, n in exact.items() if n == len(c.ids)]:
+                start = start[~np.isin(end_of[start], full)]
         yield from ((row, c.ids[item], *found) for (row, item), found in best.items())
 
 

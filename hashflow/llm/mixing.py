@@ -87,8 +87,9 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
            .where("middle <= left").groupBy(F.col("source").alias("of")).agg(F.max("at").alias("last")))
     plan = (budget.join(cut_part.select(F.col("of").alias("of1"), "cut_part"), F.col("of").eqNullSafe(F.col("of1")), "left")
             .join(cut.withColumnRenamed("of", "of2"), F.col("of").eqNullSafe(F.col("of2")), "left")
-            .select("of", "source_size", "target", "epochs", "cut_part", "last"))
-    inside = (part < F.col("cut_part")) | ((part == F.col("cut_part")) & (F.col("at") <= F.col("last")))
+            .select("of", "source_size", "target", "epochs", "rest", "cut_part", "last"))
+    # Without a rest, not even an empty text is taken once more.
+    inside = (F.col("rest") > 0) & ((part < F.col("cut_part")) | ((part == F.col("cut_part")) & (F.col("at") <= F.col("last"))))
     return (rows.join(stored(plan, "mix-plan"), same)
             .select("doc", "size", "source_size", "target",
                     (F.col("epochs") + F.coalesce(inside, F.lit(False)).cast("int")).alias("repeats")))
