@@ -26,9 +26,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
+#: A benchmark item tells of a leak only with so many words: any text may hold "yes".
+TELLING_WORDS = 8
+
+
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = decontamination.benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
+    """Drop documents that hold a benchmark item of at least TELLING_WORDS words."""
+    items = read_table(spark, data_dir, "benchmark").where(mixing.word_count(F.col("text")) >= TELLING_WORDS)
+    leaks = decontamination.benchmark_leaks(docs, items).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
