@@ -9,13 +9,15 @@ shingle set against shingle set, so no link is missed and none is guessed.
 
 Texts with equal shingle sets count as one. Under a key, all texts are first compared
 with the one that meets others most often; only texts that are then still in different
-groups are compared further.
+groups are compared further, and of those only the ones whose set parities differ little.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ from hashflow.sources.tables import read_table
 BUCKETS = 1 << 22
 #: Shingles of more than this share of all documents are indexed in pairs.
 FREQUENT = 0.05
+#: Bits of a set's parities: each shingle flips one, so two sets differ in at least as many shingles as bits.
+PARITIES = 512
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -81,8 +85,8 @@ def frequencies(docs: DataFrame, text: str, words: int) -> tuple[np.ndarray, int
 def index_keys(shingles: np.ndarray, classes: np.ndarray, frequent: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys under which a shingle set meets every set that is similar enough.
 
-    With each key comes how many shingles are left from it on: no more than that can be
-    shared with a set whose first common shingle it is.
+    With each key comes how many shingles can be shared with a set whose first common
+    shingles it stands for: those of the key and all that follow.
     """
     if not len(shingles):
         return shingles, shingles
@@ -94,30 +98,37 @@ def index_keys(shingles: np.ndarray, classes: np.ndarray, frequent: int, percent
     low, high = np.triu_indices(len(pairs), 1)
     alone = ~often[:prefix]
     return (np.concatenate([first[:prefix][alone], mixed(pairs[low] * np.uint64(3) + pairs[high])]),
-            np.concatenate([rest[:prefix][alone], rest[often][low]]))
+            np.concatenate([rest[:prefix][alone], rest[often][high] + 1]))
+
+
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """PARITIES bits in 64-bit words: whether an odd number of shingles falls on each."""
+    odd = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % PARITIES, minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _signature(text: Column, words: int, percent: int, classes: np.ndarray, frequent: int) -> Column:
-    """A text's number of shingles, a number for their set, and its index keys.
+    """A text's number of shingles, a number for their set, its parities and its index keys.
 
     Equal sets have equal numbers; the 64 bits come from a cryptographic digest.
     """
 
     def sign(texts: pa.Array) -> pa.Array:
-        n, node, keys, rest = [], [], [], []
+        n, node, bits, keys, rest = [], [], [], [], []
         for found in shingle_sets(texts, words):
             n.append(len(found))
             node.append(int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "big", signed=True))
+            bits.append(parities(found))
             own, left = index_keys(found, classes, frequent, percent)
             keys.append(own.view(np.int64))
             rest.append(left.astype(np.int32))
         ends = pa.array(np.cumsum([0] + [len(k) for k in keys]), pa.int32())
         lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x) if x else [], kind))
                  for x, kind in ((keys, pa.int64()), (rest, pa.int32()))]
-        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(node, pa.int64()), *lists],
-                                          names=["n", "node", "keys", "rest"])
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(bits, pa.list_(pa.int64())), *lists],
+                                          names=["n", "node", "bits", "keys", "rest"])
 
-    return F.arrow_udf(sign, "struct<n: long, node: long, keys: array<long>, rest: array<int>>")(text)
+    return F.arrow_udf(sign, "struct<n: long, node: long, bits: array<long>, keys: array<long>, rest: array<int>>")(text)
 
 
 def _shingles(text: Column, words: int) -> Column:
@@ -150,6 +161,12 @@ def _may_link(percent: int) -> Column:
     return common * 100 >= (F.col("n") + F.col("nb") - common) * percent
 
 
+def _parities_allow(percent: int) -> Column:
+    """Can two sets of n and nb shingles be similar enough, as far as their parities tell?"""
+    differ = reduce(add, (F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bitsb", F.lit(i)))) for i in range(PARITIES // 64)))
+    return differ * (100 + percent) <= (F.col("n") + F.col("nb")) * (100 - percent)
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) of each row of ``docs``.
@@ -165,7 +182,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     .select("id", "text_key", "s.*"), "signatures")
     sets = stored(signed.where("n > 0").groupBy("node").agg(
         F.min("id").alias("id"), F.min("text_key").alias("text_key"), F.first("n").alias("n"),
-        F.first(F.arrays_zip("keys", "rest")).alias("keys")), "sets")
+        F.first("bits").alias("bits"), F.first(F.arrays_zip("keys", "rest")).alias("keys")), "sets")
     met = sets.select(F.explode("keys.keys").alias("key")).groupBy("key").count().where("count > 1")
     members = stored(sets.select("node", "n", F.inline("keys").alias("key", "rest")).join(met.select("key"), "key"), "shingle-members")
     # An edited copy has shingles of its own among its first, so the original meets others under most keys.
@@ -181,10 +198,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Texts that met under a key but are not in one group yet: compare those across groups.
     named = members.join(group, "node")
     apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    left = stored(named.join(apart.select("key"), "key"), "apart")
-    other = left.select("key", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("rest").alias("restb"), F.col("component").alias("cb"))
+    left = stored(named.join(apart.select("key"), "key").join(sets.select("node", "bits"), "node"), "apart")
+    other = left.select("key", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("rest").alias("restb"),
+                        F.col("component").alias("cb"), F.col("bits").alias("bitsb"))
     across = (left.withColumnRenamed("node", "a").join(other, "key")
-              .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("cb")) & _may_link(percent))
+              .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("cb")) & _may_link(percent) & _parities_allow(percent))
               .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
     across = stored(across, "shingle-pairs")
     more = stored(_links(across, _wanted_sets(docs, text, words, sets, across), percent), "links")
