@@ -15,9 +15,9 @@ shuffle, never the raw payload.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,17 +27,32 @@ from hashflow.schema import CORRUPT_COLUMN, DECODE_SCHEMA, TOPIC_POST_COLUMNS, T
 RECORD_KEY = ["partition", "offset"]
 
 
+def text_only(value: Column) -> Column:
+    """A variant's text if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def json_text(value: Column) -> Column:
+    """A variant as JSON text, which tells 5 from "5"; JSON null is null."""
+    return F.nullif(F.to_json(value), F.lit("null"))
+
+
 def parse_fields(df: DataFrame, fields: Sequence[str], keep: Sequence[str] = (), value: str = "value",
-                 schema: T.StructType = TOPIC_POST_SCHEMA) -> DataFrame:
+                 schema: T.StructType = TOPIC_POST_SCHEMA, exact: Mapping[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """``keep`` columns plus the named payload fields, from one parse per row.
 
     A row whose payload is null or not a JSON object keeps its place with null fields.
+    Fields named in ``exact`` are read as variants, which keep the kind of JSON value, and
+    converted by the function given there.
     """
-    wanted = T.StructType([f for f in schema.fields if f.name in set(fields)])
+    exact = exact or {}
+    wanted = T.StructType([T.StructField(f.name, T.VariantType()) if f.name in exact else f
+                           for f in schema.fields if f.name in set(fields)])
     parsed = F.from_json(one_json_value(utf8_text(value)), wanted)
     rows = df.select(*keep, F.inline(F.array(parsed)))
     # JSON has no NaN or infinity: those come from quoted text.
     finite = {f.name: F.when(F.abs(f.name) < float("inf"), F.col(f.name)) for f in wanted if f.dataType == T.DoubleType()}
+    finite |= {name: convert(F.col(name)) for name, convert in exact.items()}
     return rows.withColumns(finite) if finite else rows
 
 
@@ -97,7 +112,8 @@ def decode_posts(df: DataFrame, value: str = "value", keep: Sequence[str] | None
     return rows.select(*keep, *fields, flagged.alias("corrupt"))
 
 
-def distinct_records(df: DataFrame, fields: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+def distinct_records(df: DataFrame, fields: Sequence[str] = (), keep: Sequence[str] = (),
+                     exact: Mapping[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """One row per topic position (partition, offset) with ``keep`` columns and payload ``fields``.
 
     The archive may hold a position more than once; copies are identical, so a
@@ -105,7 +121,7 @@ def distinct_records(df: DataFrame, fields: Sequence[str] = (), keep: Sequence[s
     partial aggregate removes nearby copies before the shuffle.
     """
     cols = RECORD_KEY + list(keep)
-    rows = parse_fields(df, fields, cols) if fields else df.select(*cols)
+    rows = parse_fields(df, fields, cols, exact=exact) if fields else df.select(*cols)
     return rows.distinct()
 
 

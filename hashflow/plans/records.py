@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from hashflow.functions.ids import batch_position
 from hashflow.functions.time import MICROS, next_tick, tick_floor
-from hashflow.operators.decode import RECORD_KEY, decode_posts, distinct_records, parse_fields
+from hashflow.operators.decode import RECORD_KEY, decode_posts, distinct_records, parse_fields, text_only
 from hashflow.operators.quality import broken_rules, is_json_object, post_rule_checks, quarantine
 from hashflow.operators.ranking import rank_by_count, top_n
 from hashflow.operators.records import dedupe_records, late_records, prior_max
@@ -120,7 +120,7 @@ def user_post_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids that arrived under two or more send-batch stamps."""
-    recs = (distinct_records(messages(spark, data_dir), ["id", "streaming_timestamp"])
+    recs = (distinct_records(messages(spark, data_dir), ["id", "streaming_timestamp"], exact={"streaming_timestamp": text_only})
             .withColumnRenamed("streaming_timestamp", "st"))
     return (recs.where(F.col("id").isNotNull() & F.col("st").isNotNull()).groupBy("id")
             .agg(F.count_distinct("st").alias("batches"), F.count(F.lit(1)).alias("records"),

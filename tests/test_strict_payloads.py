@@ -1,5 +1,9 @@
 """Payloads, ids and times that lenient parsing would let through; all made up for the test."""
 
+import datetime as dt
+import json
+import tempfile
+
 import pytest
 
 from hashflow.functions.ids import batch_position, digits_to_seq
@@ -7,6 +11,8 @@ from hashflow.functions.text import hash_tokens
 from hashflow.functions.time import is_iso_time
 from hashflow.operators.decode import decode_posts, parse_fields
 from hashflow.operators.quality import quarantine_reason
+from hashflow.plans import delivery, records
+from hashflow.schema import POST_SCHEMA, RECORD_SCHEMA
 
 
 @pytest.mark.parametrize("payload,tags,reason", [
@@ -40,3 +46,28 @@ def test_quoted_numbers_that_are_not_finite_are_no_scores(spark):
     payloads = ['{"viral_score":0.5}', '{"viral_score":"NaN"}', '{"viral_score":"Infinity"}', '{"viral_score":"-Infinity"}', "{}"]
     rows = parse_fields(spark.createDataFrame([(p.encode(),) for p in payloads], "value binary"), ["viral_score"]).collect()
     assert [r.viral_score for r in rows] == [0.5, None, None, None, None]
+
+
+def _tables(spark, payloads, post):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(0, i, dt.datetime(2024, 1, 1), 0, "t", None, p.encode()) for i, p in enumerate(payloads)]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{folder}/post_messages.parquet")
+    spark.createDataFrame([post], POST_SCHEMA).write.parquet(f"{folder}/posts.parquet")
+    spark.createDataFrame([(1, 0, 1)], "run_id long, first_partition int, partition_count int").write.parquet(f"{folder}/producer_runs.parquet")
+    return folder
+
+
+def test_values_are_compared_with_the_corpus_as_json(spark):
+    same = {"id": "5", "text": "5", "username": 'q"\\/é\n', "created_at": None, "hashtags": ["1", None, "é"], "likes": 1, "retweets": None}
+    changes = [{}, {"likes": 1.0}, {"likes": "1"}, {"likes": True}, {"text": 5}, {"text": None}, {"hashtags": [1, None, "é"]},
+               {"hashtags": ["1", "é"]}, {"hashtags": '["1",null,"é"]'}, {"retweets": 0}, {"created_at": "null"}, {"id": 5}]
+    folder = _tables(spark, [json.dumps(same | c) for c in changes], tuple(same.values()))
+    got = {(r.offset, r.field) for r in delivery.payload_corpus_diff(spark, folder).collect()}
+    assert got == {(i, f) for i, c in enumerate(changes) for f in c if i not in (1, 11)}
+
+
+def test_only_text_is_a_send_stamp(spark):
+    payloads = [json.dumps({"id": "a", "streaming_timestamp": s}) for s in ("x", 123, 1.5, ["x"], None, "x")]
+    folder = _tables(spark, payloads, (None,) * 7)
+    assert [(r.streaming_timestamp, r.records) for r in delivery.send_batch_summary(spark, folder).collect()] == [("x", 2)]
+    assert records.resent_batch_report(spark, folder).count() == 0
