@@ -26,7 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashflow.llm.words import Words, gram_hashes, letters_only, mixed, slices, span_hashes, split_words, text_bytes, word_hashes
+from hashflow.llm.words import (Words, gram_hashes, letters_only, mixed, release_memory, slices, span_hashes, split_words,
+                                text_bytes, word_hashes)
 from hashflow.sources.tables import read_table
 
 #: Largest edit distance, as a share of an item's words.
@@ -266,6 +267,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
                         [batch.column(0).take(pa.array(row)), pa.array(item), pa.array(distance, pa.int32()),
                          pa.array(start, pa.int32()), pa.array(end, pa.int32())],
                         names=["doc_id", "item_id", "distance", "start", "end"])
+                del hashes
+                release_memory()
 
         part = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text")).mapInArrow(search, schema)
         found = found.unionByName(part) if found else part

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashflow.llm.exact_dedup import may_repeat, set_bits
-from hashflow.llm.words import gram_hashes, mixed, slices, span_hashes, split_words, word_hashes
+from hashflow.llm.words import gram_hashes, mixed, release_memory, slices, span_hashes, split_words, word_hashes
 from hashflow.operators.components import connected_components
 from hashflow.session import stored
 from hashflow.sources.tables import read_table
@@ -71,6 +71,8 @@ def frequencies(docs: DataFrame, text: str, words: int) -> tuple[np.ndarray, int
         at = np.flatnonzero(total > total.mean() + 2 * np.sqrt(total.mean()))
         yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1), pa.int32()), pa.array(np.append(total[at], rows), pa.int64())],
                                          names=["bucket", "n"])
+        del total
+        release_memory()
 
     sums = (docs.select(docs[text].alias("text")).mapInArrow(count, "bucket int, n long")
             .groupBy("bucket").agg(F.sum("n").alias("n")).where("n >= 8 or bucket < 0")
@@ -125,6 +127,8 @@ def _signature(text: Column, words: int, percent: int, classes: np.ndarray, freq
         ends = pa.array(np.cumsum([0] + [len(k) for k in keys]), pa.int32())
         lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x) if x else [], kind))
                  for x, kind in ((keys, pa.int64()), (rest, pa.int32()))]
+        del keys, rest
+        release_memory()
         return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(bits, pa.list_(pa.int64())), *lists],
                                           names=["n", "node", "bits", "keys", "rest"])
 
@@ -135,8 +139,10 @@ def _shingles(text: Column, words: int) -> Column:
     def sets(texts: pa.Array) -> pa.Array:
         found = list(shingle_sets(texts, words))
         ends = np.cumsum([0] + [len(x) for x in found])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64()))
+        joined = pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64())
+        del found
+        release_memory()
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), joined)
 
     return F.arrow_udf(sets, "array<long>")(text)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashflow.llm.words import BYTE_VALUES, letters_only, mixed, slices, span_hashes, split_words, text_bytes
+from hashflow.llm.words import BYTE_VALUES, letters_only, mixed, release_memory, slices, span_hashes, split_words, text_bytes
 from hashflow.sources.tables import read_table
 
 #: Hashed word features; the measures of a text's form follow after them.
@@ -194,6 +194,7 @@ def rate(model: QualityModel | None, text: Column) -> Column:
             expected.append(above.sum(1))
             top.append(above[:, -1])
         both = [pa.array(np.concatenate(x) if x else [], pa.float64()) for x in (expected, top)]
+        release_memory()
         return pa.StructArray.from_arrays(both, names=["expected_grade", "top_probability"])
 
     return F.arrow_udf(rates, RESULT)(text) if model else F.lit(None).cast(RESULT)
