@@ -29,6 +29,14 @@ def parse_iso_time(text: Column | str) -> Column:
     return F.when(t.rlike(ISO_PATTERN), t.try_cast("timestamp"))
 
 
+def iso_text(text: Column | str) -> Column:
+    """A time written 'YYYY-MM-DDTHH:MM:SS', with or without a fraction, or 'YYYY/MM/DD HH:MM:SS',
+    in the first form with six decimals; null for other forms and impossible dates."""
+    t = F.regexp_replace(_col(text), r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9:]{8})\z", "$1-$2-$3T$4")
+    fraction = F.rpad(F.substring(t, 21, 6), 6, "0")
+    return F.when(t.rlike(ISO_PATTERN) & t.try_cast("timestamp_ntz").isNotNull(), F.concat(F.substring(t, 1, 19), F.lit("."), fraction))
+
+
 def iso_time(ts: Column | str) -> Column:
     """'YYYY-MM-DDTHH:MM:SS.ffffff', always six decimals."""
     return F.date_format(_col(ts), ISO_FORMAT)

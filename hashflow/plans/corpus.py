@@ -22,6 +22,7 @@ from hashflow.operators.decode import explode_tags, parse_fields
 from hashflow.operators.enrich import add_engagement, add_viral_score, assign_batches, stamp_ingest
 from hashflow.operators.quality import broken_rules, post_rule_checks
 from hashflow.operators.ranking import sorted_positions
+from hashflow.operators.repair import repair_posts
 from hashflow.operators.sending import ResumableSend
 from hashflow.plans.common import messages, posts
 from hashflow.schema import POST_COLUMNS
@@ -29,6 +30,7 @@ from hashflow.session import job_folder, stored
 from hashflow.sources.corpus import (
     corpus_files_summary,
     read_posts,
+    replace_posts,
     with_read_position,
     with_stored_position,
     write_posts,
@@ -150,6 +152,16 @@ def corpus_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select(*POST_COLUMNS)
 
 
+def repair_corpus(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The corpus ready for publishing: one entry per post, times and tags in the generator's form.
+
+    Posts that still lack a field are set aside in a table of their own beside it (``state=incomplete``), with what is missing.
+    """
+    state = F.when(F.size("missing") == 0, "complete").otherwise("incomplete")
+    tables = replace_posts(repair_posts(posts(spark, data_dir)).withColumn("state", state), folder or job_folder(spark, "repaired"), "state")
+    return tables.where("state = 'complete'").select(*POST_COLUMNS)
+
+
 def encode_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus row as a UTF-8 JSON payload of its seven fields."""
     return _positioned(spark, data_dir).select("seq", "id", encode_posts(POST_COLUMNS).alias("value"))

@@ -12,14 +12,16 @@ from hashflow.functions.time import MICROS, next_tick, tick_floor
 from hashflow.operators.decode import RECORD_KEY, decode_posts, distinct_records, parse_fields, text_only
 from hashflow.operators.quality import broken_rules, is_json_object, post_rule_checks, quarantine
 from hashflow.operators.ranking import rank_by_count, top_n
+from hashflow.operators.rebuild import first_deliveries, prior_count, translate_offsets
 from hashflow.operators.records import dedupe_records, late_records, prior_max
 from hashflow.operators.records import partition_summary as summarize_partitions
 from hashflow.operators.sessions import sessions
 from hashflow.plans.common import messages, table
 from hashflow.schema import TOPIC_POST_COLUMNS
-from hashflow.session import job_folder, materialize
+from hashflow.session import job_folder, materialize, stored
 from hashflow.sources.archive import write_record_table
 from hashflow.sources.tables import read_tag_pool
+from hashflow.sources.topic import write_topic_in_order
 
 
 def decode_post_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,3 +198,35 @@ def consumer_lag_history(spark: SparkSession, data_dir: str, block_seconds: int
     return line.where("group_id is not null").select(
         "group_id", "log.topic", "log.partition", "committed_at", "committed_offset", end.alias("end_offset"),
         (end - F.col("committed_offset")).alias("lag"))
+
+
+def _kept_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that a rebuilt topic keeps: the first of every post."""
+    return first_deliveries(parse_fields(messages(spark, data_dir), ["id"], [*RECORD_KEY, "topic", "timestamp"]))
+
+
+def rebuild_clean_topic(spark: SparkSession, data_dir: str, servers: str | None = None, topic: str | None = None) -> DataFrame:
+    """The topic with every post once: no repeats, resends or unusable records, and offsets without gaps.
+
+    The messages are stored in the job folder and, if ``servers`` and ``topic`` are given, sent
+    from there to the same partitions of that topic, in order.
+    """
+    if bool(servers) != bool(topic):
+        raise ValueError("name both the servers and the topic, or neither")
+    kept = prior_count(materialize(_kept_positions(spark, data_dir)), "partition", "offset", "new_offset")
+    # Payloads are joined to the chosen positions last; copies of a position are identical.
+    values = messages(spark, data_dir).select(*RECORD_KEY, "value")
+    rebuilt = (kept.join(values, RECORD_KEY).dropDuplicates(RECORD_KEY)
+               .select("partition", "new_offset", F.col("offset").alias("old_offset"), "timestamp", "value"))
+    written = stored(rebuilt, "clean-topic")
+    if servers:
+        write_topic_in_order(written, servers, topic, "new_offset")
+    return written
+
+
+def migrate_group_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each consumer group's last commit and the offset that continues it in the rebuilt topic."""
+    last = (table(spark, data_dir, "group_offsets").groupBy("group_id", "topic", "partition")
+            .agg(F.max(F.struct("committed_at", "committed_offset")).alias("l"))
+            .select("group_id", "topic", "partition", "l.committed_offset"))
+    return translate_offsets(last, materialize(_kept_positions(spark, data_dir)))

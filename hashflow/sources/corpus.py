@@ -7,11 +7,13 @@ order from file names and row indexes without a global sort.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hashflow.schema import POST_COLUMNS, POST_SCHEMA
 
@@ -34,6 +36,17 @@ def write_posts(df: DataFrame, path: str, fmt: str = "json") -> None:
         writer.format(fmt).save(path)
 
 
+def replace_posts(df: DataFrame, path: str, state: str) -> DataFrame:
+    """Save posts as the newest version at ``path``, one table per value of the ``state`` column; returns that version.
+
+    Earlier versions stay on disk, and stay in force if the write fails.
+    """
+    version = time.time_ns()
+    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version", state).parquet(path)
+    schema = T.StructType([*df.schema.fields, T.StructField("version", T.LongType())])
+    return df.sparkSession.read.schema(schema).parquet(path).where(F.col("version") == version).drop("version")
+
+
 def _json_array_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Wrap one partition's JSON objects into one JSON array, one element per line."""
     first = True

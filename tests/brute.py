@@ -964,3 +964,72 @@ def finish_interrupted_publish(d, size=1000):
         post = {k: r[k] for k in ("id", "text", "username", "created_at", "hashtags", "likes", "retweets")}
         out.append(((i + 1, r["id"], batch, pos, *fields.values()), post | fields))
     return out
+
+
+def kept_records(d):
+    """The first record of every post id: what a rebuilt topic holds, in (partition, offset) order."""
+    best = {}
+    for r in records(d):
+        obj = parse(r["value"])
+        key = scalar_text(obj.get("id")) if isinstance(obj, dict) else None
+        if key is not None:
+            best[key] = min(best.get(key, r), r, key=lambda x: (x["timestamp"], x["partition"], x["offset"]))
+    return sorted(best.values(), key=lambda r: (r["partition"], r["offset"]))
+
+
+def rebuild_clean_topic(d):
+    seen = collections.Counter()
+    out = []
+    for r in kept_records(d):
+        out.append((r["partition"], seen[r["partition"]], r["offset"], r["timestamp"], r["value"]))
+        seen[r["partition"]] += 1
+    return out
+
+
+def migrate_group_offsets(d):
+    last = {}
+    for r in rows(d, "group_offsets"):
+        key, at = (r["group_id"], r["topic"], r["partition"]), (naive(r["committed_at"]), r["committed_offset"])
+        last[key] = max(last.get(key, at), at)
+    kept = kept_records(d)
+    return [(g, t, p, end, sum(r["topic"] == t and r["partition"] == p and r["offset"] < end for r in kept))
+            for (g, t, p), (_, end) in last.items()]
+
+
+def repaired_time(text):
+    forms = [(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d", "%Y-%m-%dT%H:%M:%S"), (r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,6}", "%Y-%m-%dT%H:%M:%S.%f"),
+             (r"\d{4}/\d\d/\d\d \d\d:\d\d:\d\d", "%Y/%m/%d %H:%M:%S")]
+    for pattern, form in forms:
+        if re.fullmatch(pattern, text or "", re.ASCII):
+            try:
+                return dt.datetime.strptime(text, form).strftime("%Y-%m-%dT%H:%M:%S.%f")
+            except ValueError:
+                return None
+    return None
+
+
+def repair_corpus(d):
+    def tidy(tags):
+        folded = [unicodedata.normalize("NFKC", t).strip().lower() for t in tags or [] if t is not None]
+        return list(dict.fromkeys(t for t in folded if t))
+
+    out = []
+    for r in {r["id"]: r for r in corpus(d)}.values():
+        at = repaired_time(r["created_at"])
+        tags = tidy(r["hashtags"]) or tidy([w[1:] for w in (r["text"] or "").split() if w.startswith("#")])
+        if r["text"] and r["username"] and at and tags:
+            out.append((r["id"], r["text"], r["username"], at, tags, r["likes"], r["retweets"]))
+    return out
+
+
+def rolling_tag_uses(d):
+    """(window end, tag) -> the users and the scores of its occurrences in the half hour before."""
+    step, uses = dt.timedelta(minutes=5), collections.defaultdict(lambda: ([], []))
+    for r, obj, _, tag in occurrences(d):
+        start = r["timestamp"] - (r["timestamp"] - dt.datetime(1970, 1, 1)) % step
+        for i in range(1, 7):
+            if tag is not None:
+                users, scores = uses[start + i * step, tag]
+                users.append(scalar_text(obj.get("username")))
+                scores.append(clean(field(obj, "viral_score")))
+    return uses
