@@ -30,6 +30,8 @@ from hashflow.session import job_folder
 from hashflow.sources.tables import read_table
 
 BLOCK_TOKENS = 2_000_000
+#: Bytes of text per shard file. A task learns its pieces anew, so larger shards take less time per text.
+SHARD_BYTES = 32 << 20
 #: Bytes of text encoded at once: bounds the memory of the arrays made per byte and piece.
 ENCODED_BYTES = 4 << 20
 #: Different pieces a task remembers; it starts afresh beyond that.
@@ -158,8 +160,10 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_json: str, end_id:
         del encoder, doc_ids, lengths, ids
         release_memory()
 
-    ordered = (docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
+    texts = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(size // SHARD_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    ordered = (texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text"))
     ordered.mapInArrow(encode, BLOCK_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
