@@ -1,8 +1,10 @@
 """Shape of the physical plans: one parse, map-side partial counts, pruned scans, no Python."""
 
 import re
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from hashflow.plans import delivery, leaderboards, records, tags
 
@@ -43,3 +45,21 @@ def test_filters_on_parsed_fields_stay_before_the_shuffle(spark, sf001):
     aggregate = plan.index("Aggregate")
     assert plan.index("Filter", aggregate) > aggregate
     assert plan.count("from_json(") == 1
+
+
+def test_large_tables_are_compared_without_a_broadcast(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    made_up = {"id": "string(id)", "text": "sha2(string(id), 512)", "username": "'u'", "created_at": "'t'", "hashtags": "array('a')",
+               "likes": "int(1)", "retweets": "int(2)"}
+    corpus = spark.range(5000).select(*[F.expr(e).alias(c) for c, e in made_up.items()])
+    corpus.write.parquet(f"{folder}/posts.parquet")
+    corpus.selectExpr("0 as partition", "bigint(id) as offset", "cast(to_json(struct(*)) as binary) as value").write.parquet(f"{folder}/post_messages.parquet")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "50k")
+    try:
+        diff = delivery.payload_corpus_diff(spark, folder)
+        assert "Broadcast" not in executed_plan(diff)
+        assert optimized_plan(diff).count("from_json(") == 1
+    finally:
+        spark.conf.set(key, before)
