@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hashflow.operators.state import STATE_COLUMNS, latest_post_state
+from hashflow.session import state_partitions
 from hashflow.streaming.leaderboard import distinct_positions
 from hashflow.streaming.windows import ChangeWriter
 
@@ -32,7 +33,8 @@ def start_post_state(records: DataFrame, path: str, checkpoint: str, available_n
     writer = (post_state_changes(records).writeStream.outputMode("update")
               .foreachBatch(ChangeWriter(path)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
-    return writer.start()
+    with state_partitions(records.sparkSession):
+        return writer.start()
 
 
 def read_post_state(spark: SparkSession, path: str) -> DataFrame:

@@ -135,3 +135,20 @@ def test_stop_between_batches_then_resume(spark):
     start_leaderboard(stream, f"{folder}/s", f"{folder}/c", available_now=True).awaitTermination()
     got = {r.hashtag: r["count"] for r in final_snapshot(spark, f"{folder}/s").collect()}
     assert got == {"a": 30, "b": 15}
+
+
+def test_state_partitions_follow_the_cores_and_not_the_shuffle_partitions(spark):
+    folder, key = _folder(), "spark.sql.shuffle.partitions"
+    write_segments(_records(spark, [(DAY, {"id": "1", "hashtags": ["a"]})]), f"{folder}/archive", 10)
+    stream = read_record_stream(spark, f"{folder}/archive")
+    before = spark.conf.get(key)
+    spark.conf.set(key, "50")
+    try:
+        for query in (start_leaderboard(stream, f"{folder}/s", f"{folder}/c", available_now=True),
+                      start_post_state(stream, f"{folder}/state", f"{folder}/pc", available_now=True)):
+            query.awaitTermination()
+            sizes = {o["numShufflePartitions"] for o in query.lastProgress["stateOperators"]}
+            assert sizes == {max(8, spark.sparkContext.defaultParallelism)}
+        assert spark.conf.get(key) == "50"
+    finally:
+        spark.conf.set(key, before)
