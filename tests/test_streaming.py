@@ -1,6 +1,7 @@
 """Streaming jobs on small hand-built record files."""
 
 import datetime as dt
+import glob
 import json
 import os
 import tempfile
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hashflow.operators.totals import TagTotals
 from hashflow.schema import RECORD_SCHEMA
+from hashflow.session import use_rocksdb_state
 from hashflow.sources.archive import write_segments
 from hashflow.sources.topic import read_record_stream
 from hashflow.streaming.leaderboard import final_snapshot, read_snapshots, start_leaderboard
@@ -137,6 +139,19 @@ def test_stop_between_batches_then_resume(spark):
     assert got == {"a": 30, "b": 15}
 
 
+def test_micro_batches_commit_their_changes_and_a_restart_resumes_from_them(spark):
+    folder = _folder()
+    use_rocksdb_state(spark)
+    write_segments(_records(spark, [(DAY, {"id": "1", "total_likes": 1}), (DAY, {"id": "2"})]), f"{folder}/archive", 10)
+    stream = read_record_stream(spark, f"{folder}/archive")
+    start_post_state(stream, f"{folder}/state", f"{folder}/c", available_now=True).awaitTermination()
+    assert glob.glob(f"{folder}/c/state/**/1*.changelog", recursive=True)
+    write_segments(_records(spark, [(DAY.replace(second=1), {"id": "1", "total_likes": 5})], 2), f"{folder}/archive", 10)
+    start_post_state(stream, f"{folder}/state", f"{folder}/c", available_now=True).awaitTermination()
+    got = {r.id: (r.total_likes, r.deliveries) for r in read_post_state(spark, f"{folder}/state").collect()}
+    assert got == {"1": (5, 2), "2": (None, 1)}
+
+
 def test_state_partitions_follow_the_cores_and_not_the_shuffle_partitions(spark):
     folder, key = _folder(), "spark.sql.shuffle.partitions"
     write_segments(_records(spark, [(DAY, {"id": "1", "hashtags": ["a"]})]), f"{folder}/archive", 10)
