@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hashflow.operators.totals import TagTotals
 from hashflow.schema import RECORD_SCHEMA
-from hashflow.session import use_rocksdb_state
+from hashflow.session import ROCKSDB_PREALLOCATE, use_rocksdb_state
 from hashflow.sources.archive import write_segments
 from hashflow.sources.topic import read_record_stream
 from hashflow.streaming.leaderboard import final_snapshot, read_snapshots, start_leaderboard
@@ -139,6 +139,31 @@ def test_stop_between_batches_then_resume(spark):
     assert got == {"a": 30, "b": 15}
 
 
+def test_a_first_arrival_without_records_does_not_hold_up_the_stop(spark):
+    from hashflow.streaming.leaderboard import stop_after_batch
+    folder = _folder()
+    rows = _records(spark, [(DAY, {"hashtags": ["a"]})])
+    write_segments(rows.where("offset < 0"), f"{folder}/archive", 10)
+    stream = read_record_stream(spark, f"{folder}/archive")
+    running = start_leaderboard(stream, f"{folder}/s", f"{folder}/c", every="1 hour")
+    stop_after_batch(running, batches=1, timeout_s=60)
+    assert not running.isActive
+    write_segments(rows, f"{folder}/archive", 10)
+    start_leaderboard(stream, f"{folder}/s", f"{folder}/c", available_now=True).awaitTermination()
+    assert [tuple(r) for r in final_snapshot(spark, f"{folder}/s").collect()] == [("a", 1, 1)]
+
+
+def test_state_reserves_no_disk_unless_the_session_says_so(spark):
+    before = spark.conf.get(ROCKSDB_PREALLOCATE, None)
+    try:
+        for chosen, then in ((None, "false"), ("true", "true")):
+            spark.conf.set(ROCKSDB_PREALLOCATE, chosen) if chosen else spark.conf.unset(ROCKSDB_PREALLOCATE)
+            use_rocksdb_state(spark)
+            assert spark.conf.get(ROCKSDB_PREALLOCATE) == then
+    finally:
+        spark.conf.set(ROCKSDB_PREALLOCATE, before) if before else spark.conf.unset(ROCKSDB_PREALLOCATE)
+
+
 def test_micro_batches_commit_their_changes_and_a_restart_resumes_from_them(spark):
     folder = _folder()
     use_rocksdb_state(spark)
